@@ -17,9 +17,14 @@ from ridelake.sources.tables import staging as read_staging
 
 
 class RideLayers:
-    def __init__(self, staging: DataFrame, run_time: datetime | None = None):
+    def __init__(self, staging: DataFrame, run_time: datetime | None = None, **built: DataFrame):
+        """``built`` supplies layers already at hand (a persisted silver, a stored fact)."""
         self.staging = staging
         self.run_time = run_time
+        unknown = set(built) - {"base", "silver", "fact", "location_dim", "daily"}
+        if unknown:
+            raise ValueError(f"unknown layers: {sorted(unknown)}")
+        self.__dict__.update(built)
 
     @cached_property
     def base(self) -> DataFrame:
