@@ -9,9 +9,12 @@ to it; readers see either the old or the new table, never a mix.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.operators import filesystem
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a lazy layer by name; nothing is stored."""
@@ -27,7 +30,8 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     than recompute the plan.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    path = f"{root.rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -42,3 +46,15 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
 def read_published(spark: SparkSession, name: str) -> DataFrame:
     """The current version of a published table or view of this session."""
     return spark.table(name)
+
+
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest complete stored version of table ``name`` below ``root``, from any session.
+
+    Versions sort by their UTC stamp; only folders with a success marker count.
+    """
+    done = filesystem.glob(spark, f"{root.rstrip('/')}/{name}/v-*/_SUCCESS")
+    if not done:
+        return None
+    latest = max(done).rsplit("/", 1)[0]
+    return spark.read.parquet(latest)

@@ -17,3 +17,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def staging(spark: SparkSession, folder: str) -> DataFrame:
     """The 21-column staging table, one row per loaded record."""
     return read_table(spark, folder, "staging_rides")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay a stored table as a file stream (new files arriving later are picked up too).
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter; a table stored as a folder of part files is streamed directly.
+    """
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
