@@ -214,3 +214,24 @@ def topic_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_reports.source_lake_reconciliation(read_table(spark, data_dir, "trip_source"),
                                                     lake_from_tables(spark, data_dir))
+
+
+# Incremental maintenance.
+
+def _incremental(spark: SparkSession, data_dir: str):
+    from ridelake.plans.incremental import IncrementalMarts, lake_batch, weekly_batches
+    lake = lake_from_tables(spark, data_dir)
+    marts = IncrementalMarts(spark, new_work_dir(spark, "incremental"))
+    for name in weekly_batches(lake):
+        marts.merge_batch(lake_batch(lake, name), name)
+    return marts
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the lake into the stored fact week by week; return the fact."""
+    return _incremental(spark, data_dir).fact()
+
+
+def incremental_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh daily metrics week by week, rewriting only touched dates; return them."""
+    return _incremental(spark, data_dir).daily()
