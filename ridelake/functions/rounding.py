@@ -22,9 +22,11 @@ SUM_TYPE = "decimal(38,10)"
 def round2(c: Column) -> Column:
     """Double -> decimal(18,2): 15 significant digits, then 2 places, ties away from zero.
 
-    NaN and infinities give NULL, as a decimal cannot hold them.
+    NaN and infinities give NULL, as a decimal cannot hold them. Eighteen
+    places hold every 15-digit value from 0.001 up exactly (smaller values
+    round to 0.00 either way); magnitudes up to 1e20 fit.
     """
-    fifteen = F.format_string("%.14e", c).try_cast("decimal(38,12)")
+    fifteen = F.format_string("%.14e", c).try_cast("decimal(38,18)")
     return F.round(fifteen, 2).cast(MEASURE_TYPE)
 
 
