@@ -1,8 +1,10 @@
 """Approximate reports: bounded-memory sketches instead of exact deduplication.
 
 * heavy-hitter pickup points from a frequent-items sketch (``approx_top_k``);
-* distinct counts from HyperLogLog++ (``approx_count_distinct``, 1% relative
-  standard deviation, so a 5% error is five standard deviations away);
+* distinct counts from Theta sketches (``theta_sketch_agg``), which are exact
+  while a group has up to 2^16 distinct keys and have a relative standard
+  error near 0.4% beyond that (HyperLogLog's register collisions can miss
+  5% on groups of a dozen keys);
 * fare quantiles from ``percentile_approx`` with a 0.01% rank accuracy, which
   always returns one of the input values.
 
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from ridelake.functions import timeparts
 from ridelake.schemas import RIDE_KEY
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Log2 of the nominal entries of the distinct-count sketches.
+THETA_LG_ENTRIES = 16
 
 # Items tracked by the frequent-items sketch; its count error is a few
 # millionths of the total at this size.
@@ -42,6 +44,11 @@ def key_hash(cols: list[str]) -> Column:
     return F.xxhash64(*parts)
 
 
+def distinct_estimate(c: Column) -> Column:
+    """Estimated number of distinct values of a column (exact for small groups)."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(c, THETA_LG_ENTRIES)).cast("double")
+
+
 def hot_pickup_points(fact: DataFrame, support: float = 0.01) -> DataFrame:
     """Pickup points holding at least ``support`` of all rides, with estimated counts.
 
@@ -69,7 +76,7 @@ def daily_distinct_rides(staging: DataFrame) -> DataFrame:
     rows = staging.where(F.col("pickup_datetime").isNotNull())
     date = timeparts.pickup_date(timeparts.wall_clock(F.col("pickup_datetime"), strict=False))
     return rows.groupBy(date.alias("pickup_date")).agg(
-        F.approx_count_distinct(key_hash(RIDE_KEY), DISTINCT_RSD).cast("double").alias("approx_rides"),
+        distinct_estimate(key_hash(RIDE_KEY)).alias("approx_rides"),
         F.count(F.lit(1)).alias("exact_rows"))
 
 
@@ -88,7 +95,5 @@ def distinct_locations(fact: DataFrame) -> DataFrame:
     """Exact rides and estimated distinct pickup and dropoff points per pickup borough."""
     return fact.groupBy("borough_approximation").agg(
         F.count(F.lit(1)).alias("rides"),
-        F.approx_count_distinct(key_hash(["pickup_longitude", "pickup_latitude"]), DISTINCT_RSD)
-        .cast("double").alias("approx_pickup_points"),
-        F.approx_count_distinct(key_hash(["dropoff_longitude", "dropoff_latitude"]), DISTINCT_RSD)
-        .cast("double").alias("approx_dropoff_points"))
+        distinct_estimate(key_hash(["pickup_longitude", "pickup_latitude"])).alias("approx_pickup_points"),
+        distinct_estimate(key_hash(["dropoff_longitude", "dropoff_latitude"])).alias("approx_dropoff_points"))

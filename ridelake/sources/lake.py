@@ -63,7 +63,8 @@ def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) ->
 
     Keys are bucket-relative (``raw/ingestion_date=.../x.jsonl``). Lines are
     split on universal line breaks; a final line break does not add a line.
-    Zero-byte objects appear in the listing with no lines.
+    Spark's file listing skips zero-byte files, so empty objects are absent
+    from this listing (they hold no records either way).
     """
     base = f"{root.rstrip('/')}/{prefix.rstrip('/')}"
     root_uri = _qualified(spark, root)
@@ -73,8 +74,8 @@ def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) ->
                .select(_relative_key(F.col("path"), root_uri).alias("object_key"),
                        F.col("length").alias("size_bytes"),
                        F.col("modificationTime").alias("last_modified")))
-    whole = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(base)
+    whole = (spark.read.option("recursiveFileLookup", "true")
+             .text(base, wholetext=True)
              .select(_relative_key(F.col("_metadata.file_path"), root_uri).alias("object_key"),
                      F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)$", "").alias("content")))
     lines = (whole.where(F.length("content") > 0)
