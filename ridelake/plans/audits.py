@@ -81,11 +81,14 @@ def trace_to_source(staging: DataFrame) -> DataFrame:
 
     A staging row's ride is in the fact exactly when its raw ride key passes
     the silver filters (both depend on the key alone), so the trace filters
-    staging with those predicates instead of joining it with the fact.
+    staging with those predicates instead of joining it with the fact. Rows
+    are grouped by the raw key first and hashed after the shuffle, once per
+    (ride, object) instead of once per staging row.
     """
     kept = staging.where(has_required_fields() & pickup_in_city())
-    return kept.groupBy(ride_id_of().alias("ride_id"), "source_file").agg(
+    per_object = kept.groupBy(*RIDE_KEY, "source_file").agg(
         F.count(F.lit(1)).alias("loads"), F.max("ingestion_timestamp").alias("last_loaded_at"))
+    return per_object.select(ride_id_of().alias("ride_id"), "source_file", "loads", "last_loaded_at")
 
 
 def rejected_rides(base: DataFrame) -> DataFrame:

@@ -235,3 +235,8 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh daily metrics week by week, rewriting only touched dates; return them."""
     return _incremental(spark, data_dir).daily()
+
+
+def fare_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides with a fare per km outside their borough's quartile fences."""
+    return reports.fare_outlier_report(_fact(spark, data_dir))

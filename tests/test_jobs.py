@@ -178,3 +178,24 @@ def test_quarantine_jobs_store_their_rows(spark, folder):
     layers = layers_from_folder(spark, folder)
     assert rejected.count() + layers.silver.count() == layers.base.count()
     assert filesystem.exists(spark, rejected.inputFiles()[0])
+
+
+def test_fare_outliers_match_python(spark, folder):
+    from ridelake.plans import reports
+    fact = layers_from_folder(spark, folder).fact
+    rows = fact.where(F.col("fare_per_km").isNotNull()).select(
+        "ride_id", "borough_approximation", F.col("fare_per_km").cast("double").alias("r")).collect()
+    ratios = {}
+    for r in rows:
+        ratios.setdefault(r.borough_approximation, []).append(r.r)
+    fences = {f.borough_approximation: f for f in reports.fare_fences(fact).collect()}
+    for b, values in ratios.items():
+        n, f = len(values), fences[b]
+        for q, v in ((0.25, f.q1), (0.75, f.q3)):
+            assert v in values
+            assert sum(x < v for x in values) <= q * n + 0.01 * n
+            assert sum(x <= v for x in values) >= q * n - 0.01 * n
+    want = {r.ride_id for r in rows if not fences[r.borough_approximation].low_fence
+            <= r.r <= fences[r.borough_approximation].high_fence}
+    got = {r.ride_id for r in reports.fare_outlier_report(fact).collect()}
+    assert got == want and got
