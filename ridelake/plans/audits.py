@@ -55,13 +55,22 @@ def coordinate_range(fact: DataFrame, lon_range=geo.CITY_LONGITUDE, lat_range=ge
 
 
 def fact_dim_orphans(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Trip ends of the fact with no dimension row at the same point (NaN matches NaN)."""
+    """Trip ends of the fact with no dimension row at the same point (NaN matches NaN).
+
+    Trip ends are first reduced to distinct points (combined map-side, so a
+    busy pickup point becomes one row) and only those are anti-joined with the
+    dimension. The ends are then semi-joined with the orphan points, normally
+    an empty set that adaptive execution turns into an empty relation.
+    """
     ends = fact.select("ride_id", F.inline(F.array(
         F.struct(F.lit("pickup").alias("trip_end"), F.col("pickup_longitude").alias("longitude"),
                  F.col("pickup_latitude").alias("latitude")),
         F.struct(F.lit("dropoff").alias("trip_end"), F.col("dropoff_longitude").alias("longitude"),
                  F.col("dropoff_latitude").alias("latitude")))))
-    return orphans(ends, dim, ["longitude", "latitude"], ["longitude", "latitude"])
+    points = ends.select("longitude", "latitude").distinct()
+    missing = orphans(points, dim, ["longitude", "latitude"], ["longitude", "latitude"])
+    return ends.join(missing, ["longitude", "latitude"], "left_semi").select(
+        "ride_id", "trip_end", "longitude", "latitude")
 
 
 def invalid_values(silver: DataFrame) -> DataFrame:
