@@ -22,12 +22,24 @@ SUM_TYPE = "decimal(38,10)"
 def round2(c: Column) -> Column:
     """Double -> decimal(18,2): 15 significant digits, then 2 places, ties away from zero.
 
-    NaN and infinities give NULL, as a decimal cannot hold them. Eighteen
-    places hold every 15-digit value from 0.001 up exactly (smaller values
-    round to 0.00 either way); magnitudes up to 1e20 fit.
+    NaN and infinities give NULL, as a decimal cannot hold them.
+
+    Most values are far from a tie, and rounding them directly gives the same
+    result: below 1e9 the 15-digit value differs from the double by less than
+    5e-4 hundredths, so a value more than 1e-3 hundredths away from a tie
+    rounds the same either way. Those take integer hundredths; the rest go
+    through the 15-digit text (``format_string`` is costly per row). Eighteen
+    decimal places hold every 15-digit value from 0.001 up exactly (smaller
+    values round to 0.00 either way); magnitudes up to 1e20 fit.
     """
+    a = F.abs(c)
+    hundredths = a * 100
+    frac = hundredths - F.floor(hundredths)
+    fast_ok = (a < 1e9) & (F.abs(frac - 0.5) > 1e-3)
+    fast = ((F.floor(hundredths + 0.5) * F.signum(c)).cast("decimal(20,0)") / 100).cast(MEASURE_TYPE)
     fifteen = F.format_string("%.14e", c).try_cast("decimal(38,18)")
-    return F.round(fifteen, 2).cast(MEASURE_TYPE)
+    exact = F.round(fifteen, 2).cast(MEASURE_TYPE)
+    return F.when(fast_ok, fast).otherwise(exact)
 
 
 def round2_decimal(c: Column) -> Column:

@@ -51,6 +51,11 @@ def test_round2_matches_fifteen_digit_rule(spark):
     values = [7.374999999999999, 0.005, 1.005, 2.675, -2.675, 123456.785, 0.0049999999999999, float("nan")]
     values += [rng.uniform(0, 100) / rng.uniform(0.1, 50) for _ in range(5000)]
     values += [round(rng.uniform(-500, 500), 3) for _ in range(2000)]
+    for _ in range(3000):  # values at and around ties, where the two rounding paths meet
+        tie = rng.randint(-10**7, 10**7) / 100 + 0.005
+        for delta in (0.0, 1e-13, -1e-13, 1e-9, -1e-9, 1e-7, -1e-7, 2e-5, -2e-5):
+            values.append(tie + delta)
+    values += [math.nextafter(v, math.inf) for v in values[-500:]] + [1e9 + 0.005, -123456789.125, 5e8 + 0.015]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round2(F.col("x"))).collect()]
     assert got == [py_round2(v) for v in values]
