@@ -19,8 +19,13 @@ def float_text(c: Column) -> Column:
     Magnitudes from 1e-4 up to 1e16 print in plain notation, others as
     ``<digits>e<sign><two or more digits>``; NaN and infinities print as
     ``NaN``, ``Infinity`` and ``-Infinity``; negative zero prints as ``-0``.
+
+    Spark's own text already has the shortest digits and is plain from 1e-3
+    up to 1e7, where only a trailing ``.0`` is removed; other magnitudes are
+    rebuilt from the digits.
     """
     java = c.cast("string")  # shortest digits, e.g. '12.0', '-73.982', '1.0E-5'
+    java_plain = F.when(java.endswith(".0"), java.substr(F.lit(1), F.length(java) - 2)).otherwise(java)
     plain = F.regexp_replace(
         c.try_cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
     mantissa = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
@@ -37,6 +42,7 @@ def float_text(c: Column) -> Column:
         .when(c == F.lit(float("-inf")), F.lit("-Infinity"))
         .when(java == "-0.0", F.lit("-0"))
         .when(c == 0, F.lit("0"))
+        .when(~java.contains("E"), java_plain)
         .when((F.abs(c) >= 1e-4) & (F.abs(c) < 1e16), plain)
         .otherwise(scientific)
     )
