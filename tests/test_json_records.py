@@ -193,3 +193,44 @@ def test_source_lake_reconciliation_matches_python(spark, folder):
         want[s["source_key"]] = lake.get(key, 0) if ok else 0
     got = {r.source_key: r.landed_copies for r in report_jobs.source_lake_reconciliation(spark, folder).collect()}
     assert got == want
+
+
+def _field_values():
+    from hypothesis import strategies as st
+    numeric_text = st.builds(
+        lambda pre, num, post: f"{pre}{num}{post}",
+        st.sampled_from(["", " ", "\t", "  "]),
+        st.one_of(st.integers(-10**6, 10**6).map(str),
+                  st.floats(allow_nan=False, allow_infinity=False, width=32).map(repr),
+                  st.sampled_from(["NaN", "nan", "-inf", "Infinity", "+INF", "1e5", ".5", "5.", "-.25e-3",
+                                   "2.7", "x", "", "1_000", "0x10", "12,5", "--1", "+3"])),
+        st.sampled_from(["", " ", "\n"]))
+    return st.one_of(
+        st.none(), st.booleans(), st.integers(-2**40, 2**40),
+        st.floats(allow_nan=True, allow_infinity=True), numeric_text,
+        st.text(max_size=8), st.lists(st.integers(), max_size=2),
+        st.dictionaries(st.sampled_from(["k"]), st.integers(), max_size=1))
+
+
+def test_decoding_matches_python_on_generated_records(spark):
+    """Generated records (made up for the test) decode as the Python rules say."""
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+    names = [n for n, _ in RECORD_FIELDS] + ["extra_note"]
+    record = st.dictionaries(st.sampled_from(names), _field_values(), max_size=8)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(record, min_size=20, max_size=60))
+    def check(records):
+        texts = [json.dumps(r) for r in records]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [tuple(norm(v) for v in r) for r in
+               df.select(decode_records(F.col("t")).alias("r")).select(
+                   *[f"r.{n}" for n, _ in RECORD_FIELDS]).collect()]
+        want = [tuple(norm(v) for v in py_record(t, RECORD_FIELDS, False)) for t in texts]
+        for g, w, t, rec in zip(got, want, texts, records):
+            for i, (name, dt) in enumerate(RECORD_FIELDS):
+                if dt.typeName() != "string" or rec.get(name) is None or isinstance(rec[name], str):
+                    assert g[i] == w[i], (name, t)
+
+    check()
