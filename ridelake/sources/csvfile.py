@@ -25,8 +25,13 @@ _TYPES = {
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a headed CSV file (or folder of files) as text."""
-    return spark.read.option("header", "true").option("mode", "FAILFAST").csv(path)
+    """Every column of a headed CSV file (or folder of files) as text.
+
+    Quotes inside quoted values are doubled, as in standard CSV files. Files
+    are split across tasks, so a quoted value must not span lines.
+    """
+    return (spark.read.option("header", "true").option("mode", "FAILFAST")
+            .option("escape", '"').csv(path))
 
 
 def ride_events(rows: DataFrame) -> DataFrame:
