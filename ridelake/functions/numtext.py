@@ -20,9 +20,11 @@ def float_text(c: Column) -> Column:
     ``<digits>e<sign><two or more digits>``; NaN and infinities print as
     ``NaN``, ``Infinity`` and ``-Infinity``; negative zero prints as ``-0``.
 
-    Spark's own text already has the shortest digits and is plain from 1e-3
-    up to 1e7, where only a trailing ``.0`` is removed; other magnitudes are
-    rebuilt from the digits.
+    Spark's own text already has the shortest digits, and is right as it is
+    (``NaN``, ``Infinity``, ``-0.0``, ``-73.982``) once a trailing ``.0`` is
+    removed - except in scientific notation, which Spark uses below 1e-3 and
+    from 1e7 up. Only those values are rebuilt, from a decimal or from the
+    digits and exponent.
     """
     java = c.cast("string")  # shortest digits, e.g. '12.0', '-73.982', '1.0E-5'
     java_plain = F.when(java.endswith(".0"), java.substr(F.lit(1), F.length(java) - 2)).otherwise(java)
@@ -35,17 +37,8 @@ def float_text(c: Column) -> Column:
         F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
         F.when(F.abs(exponent) < 10, F.lit("0")).otherwise(F.lit("")),
         F.abs(exponent).cast("string"))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(c), F.lit("NaN"))
-        .when(c == F.lit(float("inf")), F.lit("Infinity"))
-        .when(c == F.lit(float("-inf")), F.lit("-Infinity"))
-        .when(java == "-0.0", F.lit("-0"))
-        .when(c == 0, F.lit("0"))
-        .when(~java.contains("E"), java_plain)
-        .when((F.abs(c) >= 1e-4) & (F.abs(c) < 1e16), plain)
-        .otherwise(scientific)
-    )
+    rebuilt = F.when((F.abs(c) >= 1e-4) & (F.abs(c) < 1e16), plain).otherwise(scientific)
+    return F.when(java.contains("E"), rebuilt).otherwise(java_plain)
 
 
 def int_text(c: Column) -> Column:
