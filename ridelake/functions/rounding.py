@@ -36,7 +36,9 @@ def round2(c: Column) -> Column:
     hundredths = a * 100
     frac = hundredths - F.floor(hundredths)
     fast_ok = (a < 1e9) & (F.abs(frac - 0.5) > 1e-3)
-    fast = ((F.floor(hundredths + 0.5) * F.signum(c)).cast("decimal(20,0)") / 100).cast(MEASURE_TYPE)
+    # k/100 as a double has at most 13 significant digits here, so its
+    # shortest text - which the decimal cast reads - is exactly k/100.
+    fast = (F.floor(hundredths + 0.5) * F.signum(c) / 100).cast(MEASURE_TYPE)
     fifteen = F.format_string("%.14e", c).try_cast("decimal(38,18)")
     exact = F.round(fifteen, 2).cast(MEASURE_TYPE)
     return F.when(fast_ok, fast).otherwise(exact)
