@@ -50,10 +50,23 @@ def dedup_rides(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min("msg_timestamp").alias("first_published"))
 
 
+def _canonical(c: str) -> F.Column:
+    """A double key with -0.0 as 0.0 and every NaN as one NaN.
+
+    Batch grouping does this on its own; streaming deduplication compares the
+    raw bits, so the key is normalised first.
+    """
+    col = F.col(c)
+    return (F.when(col == 0, F.lit(0.0)).when(F.isnan(col), F.lit(float("nan")))
+            .otherwise(col).alias(c))
+
+
 def kept_distinct_rides(messages: DataFrame) -> DataFrame:
     """Distinct ride keys that silver would keep (required fields, pickup in the city)."""
     rides = parse_ride_messages(messages).where(has_required_fields() & pickup_in_city())
-    return rides.dropDuplicates(RIDE_KEY)
+    doubles = {n for n in RIDE_KEY if n not in ("pickup_datetime", "passenger_count")}
+    keys = rides.select(*[_canonical(n) if n in doubles else F.col(n) for n in RIDE_KEY])
+    return keys.dropDuplicates(RIDE_KEY)
 
 
 def daily_rides(messages: DataFrame) -> DataFrame:
