@@ -14,7 +14,7 @@ persisted as a changelog (see ``changelog``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,7 +50,7 @@ def dedup_rides(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min("msg_timestamp").alias("first_published"))
 
 
-def _canonical(c: str) -> F.Column:
+def _canonical(c: str) -> Column:
     """A double key with -0.0 as 0.0 and every NaN as one NaN.
 
     Batch grouping does this on its own; streaming deduplication compares the
