@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,10 +55,15 @@ def land_batch(batch: DataFrame, batch_id: int, lake_root: str, batch_size: int
         fsys.delete(spark, leftover)
     work = f"{root}/_landing/batch={batch_id}"
     now = datetime.now(timezone.utc)
-    lines = landable_lines(batch).select(
-        F.lit(now.strftime("%Y-%m-%d")).alias("ingestion_date"), "line")
-    (lines.write.mode("overwrite").partitionBy("ingestion_date")
-     .option("maxRecordsPerFile", str(batch_size)).text(work))
+    # The batch feeds two branches (objects, other values); keep it for the write.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = landable_lines(batch).select(
+            F.lit(now.strftime("%Y-%m-%d")).alias("ingestion_date"), "line")
+        (lines.write.mode("overwrite").partitionBy("ingestion_date")
+         .option("maxRecordsPerFile", str(batch_size)).text(work))
+    finally:
+        batch.unpersist()
     stamp = now.strftime("%Y%m%d_%H%M%S%f")
     for n, path in enumerate(sorted(fsys.list_files(spark, work, ".txt"))):
         folder = path.split("/")[-2]
