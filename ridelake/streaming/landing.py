@@ -1,19 +1,18 @@
 """Landing the ride topic as JSON Lines files in the raw lake.
 
 Each micro-batch keeps the messages whose value is valid JSON (NaN tokens
-allowed), writes them as text partitioned by the UTC arrival date with at
-most ``batch_size`` lines per file, and moves the files to
-``raw/ingestion_date=YYYY-MM-DD/<stamp>_b<batch>_<n>.jsonl``.
+allowed) and writes them as text with at most ``batch_size`` lines per file,
+published as ``raw/ingestion_date=YYYY-MM-DD/batch=<id>/<stamp>_<n>.jsonl``
+under the UTC arrival date.
 
 Delivery is exactly once across stops: source positions live in the query's
-checkpoint, and a batch's files are published under names derived from the
-batch id, with a marker written last. A replayed batch first removes any of
-its own files that a crash left behind, then lands again; a batch with a
-marker is skipped.
+checkpoint, and a batch's files appear in the lake in one folder rename, so a
+replayed batch either finds its folder (and skips) or lands from scratch.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -45,31 +44,36 @@ def landable_lines(messages: DataFrame) -> DataFrame:
 
 
 def land_batch(batch: DataFrame, batch_id: int, lake_root: str, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
-    """Land one micro-batch (idempotent for a given batch id)."""
+    """Land one micro-batch exactly once for a given batch id.
+
+    Every attempt writes into a fresh work folder of its own, names the files
+    ``.jsonl`` there, and then publishes them with one folder rename to
+    ``raw/ingestion_date=<date>/batch=<id>/`` (a batch has one arrival date).
+    The published folder is the batch's commit mark: a replayed batch whose
+    folder exists is skipped, and a crashed attempt leaves only its own work
+    folder, which no reader looks at.
+    """
     spark = batch.sparkSession
     root = lake_root.rstrip("/")
-    marker = f"{root}/_landing/_committed/batch={batch_id}"
-    if fsys.exists(spark, marker):
+    if fsys.glob(spark, f"{root}/raw/ingestion_date=*/batch={batch_id}"):
         return
-    for leftover in fsys.glob(spark, f"{root}/raw/ingestion_date=*/*_b{batch_id}_*.jsonl"):
-        fsys.delete(spark, leftover)
-    work = f"{root}/_landing/batch={batch_id}"
+    work = f"{root}/_landing/batch={batch_id}-{uuid.uuid4().hex[:12]}"
     now = datetime.now(timezone.utc)
+    date = now.strftime("%Y-%m-%d")
     # The batch feeds two branches (objects, other values); keep it for the write.
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lines = landable_lines(batch).select(
-            F.lit(now.strftime("%Y-%m-%d")).alias("ingestion_date"), "line")
-        (lines.write.mode("overwrite").partitionBy("ingestion_date")
-         .option("maxRecordsPerFile", str(batch_size)).text(work))
+        lines = landable_lines(batch)
+        lines.write.mode("error").option("maxRecordsPerFile", str(batch_size)).text(work)
     finally:
         batch.unpersist()
     stamp = now.strftime("%Y%m%d_%H%M%S%f")
     for n, path in enumerate(sorted(fsys.list_files(spark, work, ".txt"))):
-        folder = path.split("/")[-2]
-        fsys.move(spark, path, f"{root}/raw/{folder}/{stamp}_b{batch_id}_{n:05d}.jsonl")
-    fsys.delete(spark, work)
-    fsys.touch(spark, marker)
+        fsys.move(spark, path, f"{work}/{stamp}_{n:05d}.jsonl")
+    for leftover in fsys.list_files(spark, work):
+        if not leftover.endswith(".jsonl"):
+            fsys.delete(spark, leftover)
+    fsys.move(spark, work, f"{root}/raw/ingestion_date={date}/batch={batch_id}")
 
 
 def land_stream(messages: DataFrame, lake_root: str, checkpoint: str,

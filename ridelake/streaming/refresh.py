@@ -11,6 +11,7 @@ restart neither loses nor repeats an object.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,10 @@ def refresh_batch(arrivals: DataFrame, batch_id: int, lines: DataFrame, root: st
     """Record one batch of arrivals, then rebuild staging and the marts from all seen objects."""
     spark = arrivals.sparkSession
     seen_path = f"{root.rstrip('/')}/{SEEN_TABLE}"
-    # Overwriting the batch's own folder makes a replayed batch idempotent.
-    arrivals.select("object_key", "size_bytes", "last_modified").write.mode("overwrite") \
-        .parquet(f"{seen_path}/batch={batch_id}")
+    # Each attempt writes its own folder; a replayed batch only repeats keys,
+    # which the read below removes.
+    arrivals.select("object_key", "size_bytes", "last_modified").write.mode("error") \
+        .parquet(f"{seen_path}/batch={batch_id}-{uuid.uuid4().hex[:12]}")
     seen = spark.read.parquet(seen_path).select("object_key", "size_bytes", "last_modified") \
         .dropDuplicates(["object_key"])
     seen_lines = lines.join(seen.select("object_key"), "object_key", "left_semi")
