@@ -12,8 +12,8 @@ threshold; linked documents, however indirectly, form a component.
    after an exact comparison of the full sets.
 4. Members of one bucket that are still in different components may be linked
    without the first document. An exact prefix filter finds those pairs: sets
-   this similar must share one of their rarest shingles, and shingles the first
-   document lacks are taken as the rarest. So no bucket is compared all with all.
+   this similar must share one of their rarest shingles. Shingles that most of a
+   few members lack are taken as the rarest. No bucket is compared all with all.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
@@ -33,6 +33,7 @@ SHINGLE = 5
 PERCENT = 85
 BANDS, ROWS = 20, 5
 CHUNK = 4096            # shingles hashed at once
+SAMPLED = 25            # members that tell which shingles are common in a bucket
 
 _NUMBERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, (2, BANDS * ROWS, 1), dtype=np.uint64)
 _FACTOR, _SHIFT = _NUMBERS[0] * np.uint64(2) + np.uint64(1), _NUMBERS[1]
@@ -109,6 +110,8 @@ def _both(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Which values of sorted x the sorted y holds."""
+    if not len(y):
+        return np.zeros(len(x), dtype=bool)
     at = np.searchsorted(y, x)
     at[at == len(y)] = 0
     return y[at] == x
@@ -127,11 +130,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long")
 
 
+def _common_shingles(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, shingles) that at least half of a few members of a's buckets have."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for held in batch.column(1):
+                found, n = np.unique(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in held.values]), return_counts=True)
+                out.append(found[2 * n >= len(held.values)].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["a", "shingles"])
+
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("b"), "b"))
+    few = families.select("a", "b", rank.alias("rank")).where(F.col("rank") <= SAMPLED)
+    return (few.join(sets, F.col("b") == F.col("doc_id")).groupBy("a").agg(F.collect_list("shingles").alias("held"))
+            .mapInArrow(count, "a long, shingles binary"))
+
+
 def _prefixes(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, shingle, size, left): the shingles of b that a similar set in a's bucket must share one of.
+    """(a, b, shingle, size, left): the shingles of b that a similar set in a's buckets must share one of.
 
-    Shingles that a lacks come first, then the others, each by value: one order
-    for the whole bucket. ``left`` counts the shingles from this one to the end.
+    Uncommon shingles come first, then the common ones, each by value: one order
+    for all members. ``left`` counts the shingles from this one to the end.
     """
     names = ["a", "b", "shingle", "size", "left"]
 
@@ -151,7 +170,9 @@ def _prefixes(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
                 np.repeat(a, counts), np.repeat(b, counts), found, size, size - place)], names)
 
-    return _with_sets(families, sets).mapInArrow(cut, "a long, b long, shingle long, size long, left long")
+    common = _common_shingles(families, sets).withColumnRenamed("shingles", "set_a")
+    members = families.join(sets.withColumnRenamed("shingles", "set_b"), F.col("b") == F.col("doc_id"))
+    return members.join(common, "a").select("a", "b", "set_a", "set_b").mapInArrow(cut, "a long, b long, shingle long, size long, left long")
 
 
 def _rest(families: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
