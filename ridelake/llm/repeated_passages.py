@@ -123,17 +123,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Rows without doc_id keep all their words and are no one's earlier document.
     Rows that share a doc_id are one document: they never repeat each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
+    # Texts are dealt out by id once and read for both steps below. A struct is never
+    # NULL, so both joins see the same rows and share the exchange.
+    key = F.struct(F.col("doc_id").cast("long").alias("id")).alias("doc")
+    texts = docs.select(key, "text").repartition("doc")
     named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     of_hash = Window.partitionBy("hash")
     shared = (named.mapInArrow(_anchor_rows, "doc_id long, hash long")
               .select("doc_id", "hash", F.min("doc_id").over(of_hash).alias("lo"), F.max("doc_id").over(of_hash).alias("hi"))
-              .where("lo < hi").groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
-    windows = (texts.join(shared, "doc_id", "left").where("hashes is not null")
-               .select("doc_id", "text", "hashes").mapInArrow(_window_rows, "doc_id long, hash long"))
+              .where("lo < hi").groupBy(key).agg(F.collect_set("hash").alias("hashes")))
+    windows = (texts.join(shared, "doc")
+               .select("doc.id", "text", "hashes").mapInArrow(_window_rows, "doc_id long, hash long"))
     repeated = (windows.select("doc_id", "hash", F.min("doc_id").over(of_hash).alias("lo"))
-                .where("lo < doc_id").groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
-    return (texts.join(repeated, "doc_id", "left").select("doc_id", "text", "hashes").mapInArrow(
+                .where("lo < doc_id").groupBy(key).agg(F.collect_set("hash").alias("hashes")))
+    return (texts.join(repeated, "doc", "left").select("doc.id", "text", "hashes").mapInArrow(
         _kept_rows, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"))
 
 
