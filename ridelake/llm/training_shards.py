@@ -182,7 +182,8 @@ def write_training_shards(docs: DataFrame, folder: str, work: str, tokenizer: st
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), "n").checkpoint()
     total = parts.agg(F.sum("n")).first()[0] or 0
-    stream = stored.join(parts, "part").select((F.col("start") + F.col("before")).alias("start"), "doc_id", "ids")
+    # One row for each task that read the documents, never for each document.
+    stream = stored.join(F.broadcast(parts.select("part", "before")), "part").select((F.col("start") + F.col("before")).alias("start"), "doc_id", "ids")
     spark_fs, path = arrow_fs.FileSystem.from_uri(folder)
     spark_fs.create_dir(path)
     (_fragments(stream, length, -(-total // length), shard, key)
