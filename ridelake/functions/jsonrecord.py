@@ -11,6 +11,10 @@ into NULL:
   decimal number, NaN or Infinity (case-insensitive, white space allowed);
 * text fields: the JSON string unchanged.
 
+A text is read as the value of a field, with another field behind it: only a
+text that is one whole JSON value lets the parser reach that second field, so
+joined objects and trailing characters are noticed and white space is not.
+
 Everything runs in the JVM with two ``from_json`` readings of the same text:
 one reads every field as text (raw token text for numbers, unescaped content
 for strings), the other reads numeric fields as doubles (non-NULL only for
@@ -33,13 +37,13 @@ from pyspark.sql import types as T
 
 from ridelake.schemas import RECORD_FIELDS
 
-CORRUPT = "_corrupt_record"
+# Field behind the text; no record carries this name.
+_END = "__end_of_ride_text"
 
 # Parser options: strict JSON apart from NaN/Infinity tokens, which writers of
 # this data emit for blank floats.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
@@ -58,14 +62,12 @@ _INT_MIN = -2147483648.0
 _INT_MAX = 2147483647.0
 
 
-def _schemas(fields):
-    text = T.StructType(
-        [T.StructField(n, T.StringType(), True) for n, _ in fields]
-        + [T.StructField(CORRUPT, T.StringType(), True)])
-    numeric = T.StructType(
-        [T.StructField(n, T.DoubleType(), True) for n, _ in fields]
-        + [T.StructField(CORRUPT, T.StringType(), True)])
-    return text, numeric
+def _reading(text: Column, types: dict[str, T.DataType]) -> Column:
+    """Struct of the record ``r`` read with the given field types and the mark behind it."""
+    fields = types or {_END: T.StringType()}     # a record type needs a field
+    record = T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
+    schema = T.StructType([T.StructField("r", record, True), T.StructField(_END, T.BooleanType(), True)])
+    return F.from_json(F.concat(F.lit('{"r":'), text, F.lit(f',"{_END}":true}}')), schema, JSON_OPTIONS)
 
 
 def _trim(c: Column) -> Column:
@@ -96,8 +98,8 @@ def _is_number_token(raw: Column, num: Column) -> Column:
 
 
 def _text_field(raw: Column, num: Column, strings_only: bool) -> Column:
-    if strings_only:
-        return F.when(~_is_number_token(raw, num), raw)
+    if strings_only:     # then read as a variant, which knows the type of the JSON value
+        return F.when(F.schema_of_variant(raw) == "STRING", raw.cast("string"))
     # A NaN or Infinity token reads back quoted; keep the bare word.
     return F.when(_is_number_token(raw, num), F.regexp_replace(raw, r'^"(.*)"$', "$1")).otherwise(raw)
 
@@ -107,11 +109,12 @@ def decode_records(text: Column, fields=RECORD_FIELDS, strings_only: bool = Fals
 
     ``is_object`` is true when the text is a single JSON object; it is NULL for
     blank text and false for malformed text, arrays and scalars. With
-    ``strings_only`` a text field holding a number token decodes to NULL.
+    ``strings_only`` a text field holding anything but a JSON string decodes to NULL.
     """
-    text_schema, numeric_schema = _schemas(fields)
-    raw = F.from_json(text, text_schema, JSON_OPTIONS)
-    num = F.from_json(text, numeric_schema, JSON_OPTIONS)
+    as_text = T.VariantType() if strings_only else T.StringType()
+    whole = _reading(text, {n: as_text if isinstance(t, T.StringType) else T.StringType() for n, t in fields})
+    raw = whole["r"]
+    num = _reading(text, {n: T.DoubleType() for n, _ in fields})["r"]
     parts = []
     for name, dtype in fields:
         r, n = raw[name], num[name]
@@ -123,8 +126,7 @@ def decode_records(text: Column, fields=RECORD_FIELDS, strings_only: bool = Fals
             value = _text_field(r, n, strings_only)
         parts.append(value.alias(name))
     is_object = (F.when(is_blank(text) | text.isNull(), F.lit(None).cast("boolean"))
-                 .otherwise(raw.isNotNull() & raw[CORRUPT].isNull()
-                            & F.rtrim(text).endswith("}")))
+                 .otherwise(raw.isNotNull() & F.coalesce(whole[_END], F.lit(False))))
     return F.struct(*parts, is_object.alias("is_object"))
 
 

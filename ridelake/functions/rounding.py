@@ -22,7 +22,7 @@ SUM_TYPE = "decimal(38,10)"
 def round2(c: Column) -> Column:
     """Double -> decimal(18,2): 15 significant digits, then 2 places, ties away from zero.
 
-    NaN and infinities give NULL, as a decimal cannot hold them.
+    NaN, infinities and values too large for the type give NULL.
 
     Most values are far from a tie, and rounding them directly gives the same
     result: below 1e9 the 15-digit value differs from the double by less than
@@ -40,7 +40,7 @@ def round2(c: Column) -> Column:
     # shortest text - which the decimal cast reads - is exactly k/100.
     fast = (F.floor(hundredths + 0.5) * F.signum(c) / 100).cast(MEASURE_TYPE)
     fifteen = F.format_string("%.14e", c).try_cast("decimal(38,18)")
-    exact = F.round(fifteen, 2).cast(MEASURE_TYPE)
+    exact = F.round(fifteen, 2).try_cast(MEASURE_TYPE)
     return F.when(fast_ok, fast).otherwise(exact)
 
 
@@ -50,12 +50,15 @@ def round2_decimal(c: Column) -> Column:
 
 
 def finite_or_null(c: Column) -> Column:
-    """The value, or NULL when it is NaN (aggregates then skip it)."""
-    return F.when(~F.isnan(c), c)
+    """The value, or NULL when it is NaN, infinite or too large for an exact total.
+
+    Totals, counts and means then all cover the same values.
+    """
+    return F.when(~F.isnan(c) & (F.abs(c) < 1e27), c)
 
 
 def exact_sum(c: Column) -> Column:
-    """Sum of a double column as a wide decimal, skipping NULL and NaN."""
+    """Sum of a double column as a wide decimal, skipping what ``finite_or_null`` skips."""
     return F.sum(finite_or_null(c).try_cast(SUM_TYPE))
 
 

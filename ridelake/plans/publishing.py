@@ -22,7 +22,7 @@ from ridelake.sources.csvfile import read_csv, ride_events
 
 def _json_string(c: Column) -> Column:
     """JSON string literal of a text column (``null`` when NULL)."""
-    quoted = F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'^\{"v":(.*)\}$', 1)
+    quoted = F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
     return F.when(c.isNull(), F.lit("null")).otherwise(quoted)
 
 
@@ -95,7 +95,7 @@ def backfill_lake(spark: SparkSession, csv_path: str, lake_root: str,
     for n, path in enumerate(sorted(filesystem.list_files(spark, work, ".txt"))):
         filesystem.move(spark, path, f"{folder}/{stamp}_backfill_{n:05d}.jsonl")
     filesystem.delete(spark, work)
-    landed = (spark.read.option("basePath", f"{root}/raw").option("pathGlobFilter", "*.jsonl")
+    landed = (spark.read.option("basePath", f"{root}/raw").option("pathGlobFilter", f"{stamp}_backfill_*.jsonl")
               .text(folder))
     decoded = decode_rides(landed.select("ingestion_date", "value"), "value", ["ingestion_date"])
     return decoded.select(F.col("ingestion_date").cast("date").alias("ingestion_date"), *RIDE_FIELDS)

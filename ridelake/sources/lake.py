@@ -39,6 +39,11 @@ def _relative_key(path: Column, root_uri: str) -> Column:
     return F.regexp_replace(path, "^" + _quote(root_uri) + "/?", "")
 
 
+def _plain_path(uri: Column) -> Column:
+    """File metadata escapes special characters in paths; the listing does not."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
@@ -59,7 +64,7 @@ def lake_exists(spark: SparkSession, root: str) -> bool:
 
 
 def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> Lake:
-    """Listing and lines of every object below ``<root>/<prefix>``.
+    """Listing and lines of every object below ``<root>/<prefix>``; a missing lake is empty.
 
     Keys are bucket-relative (``raw/ingestion_date=.../x.jsonl``). Lines are
     split on universal line breaks; a final line break does not add a line.
@@ -67,6 +72,9 @@ def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) ->
     from this listing (they hold no records either way).
     """
     base = f"{root.rstrip('/')}/{prefix.rstrip('/')}"
+    if not lake_exists(spark, base):
+        return Lake(spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp"),
+                    spark.createDataFrame([], "object_key string, line_no int, line_text string"))
     root_uri = _qualified(spark, root)
     objects = (spark.read.format("binaryFile")
                .option("recursiveFileLookup", "true")
@@ -76,7 +84,7 @@ def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) ->
                        F.col("modificationTime").alias("last_modified")))
     whole = (spark.read.option("recursiveFileLookup", "true")
              .text(base, wholetext=True)
-             .select(_relative_key(F.col("_metadata.file_path"), root_uri).alias("object_key"),
+             .select(_relative_key(_plain_path(F.col("_metadata.file_path")), root_uri).alias("object_key"),
                      F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)$", "").alias("content")))
     lines = (whole.where(F.length("content") > 0)
              .select("object_key", F.posexplode(F.split("content", r"\r\n|\n|\r")))

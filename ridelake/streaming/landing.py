@@ -2,7 +2,7 @@
 
 Each micro-batch keeps the messages whose value is valid JSON (NaN tokens
 allowed) and writes them as text with at most ``batch_size`` lines per file,
-published as ``raw/ingestion_date=YYYY-MM-DD/batch=<id>/<stamp>_<n>.jsonl``
+published as ``raw/ingestion_date=YYYY-MM-DD/batch=<stream>-<id>/<stamp>_<n>.jsonl``
 under the UTC arrival date.
 
 Delivery is exactly once across stops: source positions live in the query's
@@ -12,6 +12,7 @@ replayed batch either finds its folder (and skips) or lands from scratch.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -43,9 +44,17 @@ def landable_lines(messages: DataFrame) -> DataFrame:
         F.regexp_replace(F.col("msg_value"), r"[\r\n]+", " ").alias("line"))
 
 
-def land_batch(batch: DataFrame, batch_id: int, lake_root: str, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
+def stream_id(spark, checkpoint: str) -> str:
+    """The id Spark keeps in a stream's checkpoint: restarts share it, a new checkpoint gets another."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def land_batch(batch: DataFrame, batch_id: int | str, lake_root: str, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
     """Land one micro-batch exactly once for a given batch id.
 
+    Batch numbers start again with every new checkpoint, so ``land_stream`` puts
+    the stream's own id before them.
+
     Every attempt writes into a fresh work folder of its own, names the files
     ``.jsonl`` there, and then publishes them with one folder rename to
     ``raw/ingestion_date=<date>/batch=<id>/`` (a batch has one arrival date).
@@ -80,7 +89,8 @@ def land_stream(messages: DataFrame, lake_root: str, checkpoint: str,
                 batch_size: int = DEFAULT_BATCH_SIZE, trigger: dict | None = None) -> StreamingQuery:
     """Start landing a message stream (columns of ``sources.topic``) into the lake."""
     writer = (messages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: land_batch(df, bid, lake_root, batch_size)))
+              .foreachBatch(lambda df, bid: land_batch(
+                  df, f"{stream_id(df.sparkSession, checkpoint)}-{bid}", lake_root, batch_size)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

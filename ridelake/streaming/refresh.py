@@ -34,7 +34,10 @@ def refresh_batch(arrivals: DataFrame, batch_id: int, lines: DataFrame, root: st
     seen = spark.read.parquet(seen_path).select("object_key", "size_bytes", "last_modified") \
         .dropDuplicates(["object_key"])
     seen_lines = lines.join(seen.select("object_key"), "object_key", "left_semi")
-    loading.full_refresh(Lake(seen, seen_lines), f"{root.rstrip('/')}/marts")
+    lake = Lake(seen, seen_lines)
+    # Objects without records are remembered, and the next arrivals build the marts.
+    if not loading.loadable_lines(lake).isEmpty():
+        loading.full_refresh(lake, f"{root.rstrip('/')}/marts")
 
 
 def refresh_on_arrival(arrivals: DataFrame, lines: DataFrame | Callable[[], DataFrame],

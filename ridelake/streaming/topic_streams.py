@@ -30,7 +30,7 @@ from ridelake.streaming.changelog import write_changelog
 def staging_records(messages: DataFrame) -> DataFrame:
     """Staging-shaped rows of object messages, with topic position and processing time."""
     dec = messages.select("msg_partition", "msg_offset",
-                          decode_records(F.col("msg_value")).alias("r"))
+                          decode_records(F.col("msg_value"), strings_only=True).alias("r"))
     return dec.where(F.col("r.is_object")).select(
         "msg_partition", "msg_offset", *[F.col(f"r.{n}").alias(n) for n, _ in RECORD_FIELDS],
         F.current_timestamp().alias("ingestion_timestamp"))
