@@ -1,16 +1,29 @@
 """Reference SQL (DuckDB) for the reports, audits and lake and topic queries.
 
 Written directly from each report's definition - dimension lookups as joins,
-distinct counts as ``count(DISTINCT ...)`` - over the same views as
-``reference_sql``. The tests compare the Spark jobs with these.
+distinct counts as ``count(DISTINCT ...)`` - over the stored tables and the
+models ``base``, ``silver``, ``fact`` and ``dim`` under these names. The tests
+compare the Spark jobs with these.
 """
 
 from __future__ import annotations
 
-from ridelake.plans.reference_sql import (
-    BASE_CTE, DIM_CTE, FACT_CTE, SILVER_CTE, _FARE, _IN_CITY, ft, r2)
+from ridelake.functions.geo import CITY_LATITUDE, CITY_LONGITUDE
 from ridelake.schemas import STAGING_COLUMNS
 
+
+def ft(x: str) -> str:
+    """A double as text, to compare NaN with NaN."""
+    return f"CAST({x} AS VARCHAR)"
+
+
+def r2(x: str) -> str:
+    """Two places, ties away from zero, of the 15 digits a double holds."""
+    return f"CAST(round(TRY_CAST(printf('%.14e', {x}) AS DECIMAL(38,18)), 2) AS DECIMAL(18,2))"
+
+
+_FARE = "nullif(fare_amount, 'NaN'::DOUBLE)"
+
 _NAN = "lower(CAST({x} AS VARCHAR)) IN ('nan', '-nan')"
 
 
@@ -18,52 +31,44 @@ def _is_nan(x: str) -> str:
     return _NAN.format(x=x)
 
 
-MONTHLY_METRICS_SQL = f"""WITH {FACT_CTE}
-SELECT CAST(date_trunc('month', pickup_date) AS DATE) AS pickup_month, borough_approximation,
+MONTHLY_METRICS_SQL = f"""SELECT CAST(date_trunc('month', pickup_date) AS DATE) AS pickup_month, borough_approximation,
   count(*) AS rides, count(DISTINCT pickup_date) AS active_days,
   {r2(f"sum({_FARE})")} AS total_fare_revenue, {r2(f"avg({_FARE})")} AS avg_fare_amount,
   CAST(sum(trip_distance_km) AS DECIMAL(18,2)) AS total_trip_distance_km
 FROM fact GROUP BY 1, 2"""
 
-PICKUP_GRID_HEATMAP_SQL = f"""WITH {FACT_CTE}
-SELECT CAST(floor(CAST({ft('pickup_longitude')} AS DECIMAL(38,18)) * 100) AS INTEGER) AS cell_lon,
+PICKUP_GRID_HEATMAP_SQL = f"""SELECT CAST(floor(CAST({ft('pickup_longitude')} AS DECIMAL(38,18)) * 100) AS INTEGER) AS cell_lon,
   CAST(floor(CAST({ft('pickup_latitude')} AS DECIMAL(38,18)) * 100) AS INTEGER) AS cell_lat,
   count(*) AS rides, {r2(f"avg({_FARE})")} AS avg_fare
 FROM fact GROUP BY 1, 2"""
 
-DISTANCE_BAND_PROFILE_SQL = f"""WITH {FACT_CTE}
-SELECT borough_approximation, CAST(floor(trip_distance_km) AS INTEGER) AS band,
+DISTANCE_BAND_PROFILE_SQL = f"""SELECT borough_approximation, CAST(floor(trip_distance_km) AS INTEGER) AS band,
   count(*) AS rides, {r2(f"avg({_FARE})")} AS avg_fare
 FROM fact GROUP BY 1, 2"""
 
-HOURLY_DEMAND_SQL = f"""WITH {FACT_CTE}
-SELECT pickup_date, pickup_hour, count(*) AS rides, {r2(f"sum({_FARE})")} AS fare_revenue,
+HOURLY_DEMAND_SQL = f"""SELECT pickup_date, pickup_hour, count(*) AS rides, {r2(f"sum({_FARE})")} AS fare_revenue,
   {r2("avg(trip_distance_km)")} AS avg_distance_km
 FROM fact GROUP BY 1, 2"""
 
-WEEKDAY_HOUR_PROFILE_SQL = f"""WITH {FACT_CTE},
-active AS (SELECT pickup_day_of_week, count(DISTINCT pickup_date) AS active_days FROM fact GROUP BY 1)
+WEEKDAY_HOUR_PROFILE_SQL = f"""WITH active AS (SELECT pickup_day_of_week, count(DISTINCT pickup_date) AS active_days FROM fact GROUP BY 1)
 SELECT f.pickup_day_of_week, f.pickup_hour, count(*) AS rides, any_value(a.active_days) AS active_days,
   CAST(count(*) AS DOUBLE) / any_value(a.active_days) AS rides_per_day,
   {r2(f"avg({_FARE})")} AS avg_fare
 FROM fact f JOIN active a USING (pickup_day_of_week) GROUP BY 1, 2"""
 
-BOROUGH_DAILY_METRICS_SQL = f"""WITH {FACT_CTE}
-SELECT pickup_date, borough_approximation, count(*) AS rides,
+BOROUGH_DAILY_METRICS_SQL = f"""SELECT pickup_date, borough_approximation, count(*) AS rides,
   {r2(f"sum({_FARE})")} AS total_fare_revenue, {r2(f"avg({_FARE})")} AS avg_fare_amount,
   CAST(sum(trip_distance_km) AS DECIMAL(18,2)) AS total_trip_distance_km,
   {r2(f"sum({_FARE}) / nullif(CAST(sum(trip_distance_km) AS DOUBLE), 0)")} AS avg_fare_per_km
 FROM fact GROUP BY 1, 2"""
 
-ZONE_PAIR_FLOWS_SQL = f"""WITH {DIM_CTE}
-SELECT f.borough_approximation AS origin, d.borough_approximation AS destination, count(*) AS rides,
+ZONE_PAIR_FLOWS_SQL = f"""SELECT f.borough_approximation AS origin, d.borough_approximation AS destination, count(*) AS rides,
   {r2("avg(f.trip_distance_km)")} AS avg_distance_km
 FROM fact f JOIN dim d
   ON {ft('f.dropoff_longitude')} = {ft('d.longitude')} AND {ft('f.dropoff_latitude')} = {ft('d.latitude')}
 GROUP BY 1, 2"""
 
-TOP_PICKUP_LOCATIONS_SQL = f"""WITH {DIM_CTE},
-counts AS (SELECT pickup_longitude AS longitude, pickup_latitude AS latitude, count(*) AS rides
+TOP_PICKUP_LOCATIONS_SQL = f"""WITH counts AS (SELECT pickup_longitude AS longitude, pickup_latitude AS latitude, count(*) AS rides
            FROM fact GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (ORDER BY rides DESC, longitude, latitude) AS position FROM counts)
 SELECT CAST(r.position AS INTEGER) AS position, r.longitude, r.latitude, d.location_id,
@@ -71,8 +76,7 @@ SELECT CAST(r.position AS INTEGER) AS position, r.longitude, r.latitude, d.locat
 FROM ranked r JOIN dim d ON r.longitude = d.longitude AND r.latitude = d.latitude
 WHERE r.position <= 20"""
 
-ROLLING_SEVEN_DAY_RIDES_SQL = f"""WITH {FACT_CTE},
-daily AS (SELECT pickup_date, count(*) AS rides, sum({_FARE}) AS fare FROM fact GROUP BY 1)
+ROLLING_SEVEN_DAY_RIDES_SQL = f"""WITH daily AS (SELECT pickup_date, count(*) AS rides, sum({_FARE}) AS fare FROM fact GROUP BY 1)
 SELECT pickup_date,
   CAST(sum(rides) OVER w AS BIGINT) AS rides_7d,
   {r2("sum(fare) OVER w")} AS fare_7d,
@@ -80,30 +84,25 @@ SELECT pickup_date,
 FROM daily
 WINDOW w AS (ORDER BY pickup_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 
-PASSENGER_MIX_DAILY_SQL = f"""WITH {FACT_CTE}
-SELECT pickup_date, passenger_count, count(*) AS rides,
+PASSENGER_MIX_DAILY_SQL = f"""SELECT pickup_date, passenger_count, count(*) AS rides,
   CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY pickup_date) AS share
 FROM fact GROUP BY 1, 2"""
 
-BUSINESS_WINDOW_FILTER_SQL = f"""WITH {FACT_CTE}
-SELECT * FROM fact
+BUSINESS_WINDOW_FILTER_SQL = f"""SELECT * FROM fact
 WHERE pickup_date BETWEEN DATE '2015-01-01' AND DATE '2015-01-31'
   AND pickup_longitude BETWEEN -74.05 AND -73.75 AND pickup_latitude BETWEEN 40.58 AND 40.90"""
 
-DISTANCE_SPEED_SQL = f"""WITH {FACT_CTE}
-SELECT ride_id, trip_distance_km, trip_duration_minutes,
+DISTANCE_SPEED_SQL = f"""SELECT ride_id, trip_distance_km, trip_duration_minutes,
   {r2("CAST(trip_distance_km AS DOUBLE) / nullif(trip_duration_minutes, 0) * 60")} AS distance_speed_kmh
 FROM fact"""
 
-CHECK_RIDE_ID_UNIQUE_SQL = f"""WITH {FACT_CTE}
-SELECT 'silver' AS model, ride_id, count(*) AS occurrences FROM silver
+CHECK_RIDE_ID_UNIQUE_SQL = f"""SELECT 'silver' AS model, ride_id, count(*) AS occurrences FROM silver
 WHERE ride_id IS NOT NULL GROUP BY ride_id HAVING count(*) > 1
 UNION ALL
 SELECT 'ride_fact', ride_id, count(*) FROM fact
 WHERE ride_id IS NOT NULL GROUP BY ride_id HAVING count(*) > 1"""
 
-CHECK_RIDE_ID_NOT_NULL_SQL = f"""WITH {FACT_CTE}
-SELECT 'silver' AS model, count(*) FILTER (WHERE ride_id IS NULL) AS null_rows,
+CHECK_RIDE_ID_NOT_NULL_SQL = f"""SELECT 'silver' AS model, count(*) FILTER (WHERE ride_id IS NULL) AS null_rows,
   count(*) FILTER (WHERE ride_id IS NULL) = 0 AS passed FROM silver
 UNION ALL
 SELECT 'ride_fact', count(*) FILTER (WHERE ride_id IS NULL),
@@ -115,49 +114,35 @@ def _range_rows(col: str, lo: float, hi: float) -> str:
             f"WHERE NOT ({col} BETWEEN {lo} AND {hi}) OR {_is_nan(col)}")
 
 
-CHECK_COORDINATE_RANGE_SQL = f"""WITH {FACT_CTE}
-{_range_rows('pickup_longitude', -74.3, -73.7)}
+CHECK_COORDINATE_RANGE_SQL = f"""{_range_rows('pickup_longitude', -74.3, -73.7)}
 UNION ALL {_range_rows('pickup_latitude', 40.5, 40.9)}
 UNION ALL {_range_rows('dropoff_longitude', -74.3, -73.7)}
 UNION ALL {_range_rows('dropoff_latitude', 40.5, 40.9)}"""
 
-CHECK_FACT_DIM_RELATIONSHIP_SQL = f"""WITH {DIM_CTE},
-ends AS (
+CHECK_FACT_DIM_RELATIONSHIP_SQL = f"""WITH ends AS (
   SELECT ride_id, 'pickup' AS trip_end, pickup_longitude AS longitude, pickup_latitude AS latitude FROM fact
   UNION ALL
   SELECT ride_id, 'dropoff', dropoff_longitude, dropoff_latitude FROM fact)
 SELECT * FROM ends e WHERE NOT EXISTS (
   SELECT 1 FROM dim d WHERE {ft('d.longitude')} = {ft('e.longitude')} AND {ft('d.latitude')} = {ft('e.latitude')})"""
 
-INVALID_VALUE_AUDIT_SQL = f"""WITH {SILVER_CTE}
-SELECT count(*) AS silver_rows,
+INVALID_VALUE_AUDIT_SQL = f"""SELECT count(*) AS silver_rows,
   count(*) FILTER (WHERE passenger_count IS NOT NULL AND passenger_count_clean IS NULL) AS invalid_passenger_counts,
   count(*) FILTER (WHERE fare_amount IS NOT NULL AND fare_amount_clean IS NULL) AS invalid_fares,
   count(*) FILTER (WHERE passenger_count IS NULL) AS missing_passenger_counts,
   count(*) FILTER (WHERE fare_amount IS NULL) AS missing_fares
 FROM silver"""
 
-TRACE_TO_SOURCE_SQL = f"""WITH {FACT_CTE},
-staged AS (
-  SELECT md5(coalesce(pickup_datetime, '') || '-' || coalesce({ft('pickup_longitude')}, '') || '-' ||
-        coalesce({ft('pickup_latitude')}, '') || '-' || coalesce({ft('dropoff_longitude')}, '') || '-' ||
-        coalesce({ft('dropoff_latitude')}, '') || '-' || coalesce(CAST(passenger_count AS VARCHAR), '') || '-' ||
-        coalesce({ft('fare_amount')}, '')) AS ride_id, source_file, ingestion_timestamp
-  FROM staging_rides)
-SELECT s.ride_id, s.source_file, count(*) AS loads, max(s.ingestion_timestamp) AS last_loaded_at
-FROM staged s JOIN (SELECT DISTINCT ride_id FROM fact) f ON s.ride_id = f.ride_id
-GROUP BY 1, 2"""
-
-REJECTED_RIDES_SQL = f"""WITH {BASE_CTE}
-SELECT pickup_datetime, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
+REJECTED_RIDES_SQL = f"""SELECT pickup_datetime, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
   passenger_count, fare_amount,
   CASE WHEN pickup_datetime IS NULL THEN 'missing_time'
        WHEN pickup_longitude IS NULL OR pickup_latitude IS NULL OR dropoff_longitude IS NULL
             OR dropoff_latitude IS NULL THEN 'missing_coordinate'
        ELSE 'pickup_out_of_bounds' END AS reason
 FROM base
-WHERE NOT (pickup_datetime IS NOT NULL AND pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
-    AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL AND {_IN_CITY})"""
+WHERE reason <> 'pickup_out_of_bounds' OR {_is_nan('pickup_longitude')} OR {_is_nan('pickup_latitude')}
+  OR pickup_longitude NOT BETWEEN {CITY_LONGITUDE[0]} AND {CITY_LONGITUDE[1]}
+  OR pickup_latitude NOT BETWEEN {CITY_LATITUDE[0]} AND {CITY_LATITUDE[1]}"""
 
 _KEY = ("pickup_datetime, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, "
         "passenger_count, fare_amount")
@@ -166,8 +151,7 @@ DUPLICATE_LOAD_REPORT_SQL = f"""SELECT {_KEY}, count(*) AS copies, count(DISTINC
   min(ingestion_timestamp) AS first_loaded_at, max(ingestion_timestamp) AS last_loaded_at
 FROM staging_rides GROUP BY {_KEY} HAVING count(*) >= 2"""
 
-LAYER_COUNTS_SQL = f"""WITH {DIM_CTE},
-daily AS (SELECT DISTINCT pickup_date, pickup_day_of_week FROM fact)
+LAYER_COUNTS_SQL = f"""WITH daily AS (SELECT DISTINCT pickup_date, pickup_day_of_week FROM fact)
 SELECT 'staging' AS layer, count(*) AS row_count FROM staging_rides
 UNION ALL SELECT 'base', count(*) FROM base
 UNION ALL SELECT 'silver', count(*) FROM silver
@@ -201,8 +185,7 @@ FROM (SELECT pickup_datetime, CASE
     ELSE 'other' END AS form FROM staging_rides)
 GROUP BY form"""
 
-LOCATION_ZONE_SUMMARY_SQL = f"""WITH {DIM_CTE},
-pick AS (SELECT DISTINCT pickup_longitude AS longitude, pickup_latitude AS latitude FROM silver),
+LOCATION_ZONE_SUMMARY_SQL = f"""WITH pick AS (SELECT DISTINCT pickup_longitude AS longitude, pickup_latitude AS latitude FROM silver),
 drop_ AS (SELECT DISTINCT dropoff_longitude AS longitude, dropoff_latitude AS latitude FROM silver),
 flags AS (
   SELECT d.borough_approximation AS zone,

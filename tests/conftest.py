@@ -40,16 +40,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def duck(sql: str, folder: str, tables=None):
-    """Run reference SQL with DuckDB over the stored tables of ``folder``.
+def duck(sql: str, folder: str, models: str | None = None):
+    """Run reference SQL with DuckDB over the stored tables of ``folder`` and of ``models``.
 
     Returns (column names, rows) with Python values, keeping NULL and NaN apart.
     """
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    names = tables or [f[:-8] for f in os.listdir(folder) if f.endswith(".parquet")]
-    for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for held in [folder] + ([models] if models else []):
+        for name in sorted(f[:-8] for f in os.listdir(held) if f.endswith(".parquet")):
+            files = f"{held}/{name}.parquet" + ("/*.parquet" if os.path.isdir(f"{held}/{name}.parquet") else "")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

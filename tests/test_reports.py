@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from ridelake.plans import report_jobs, report_sql
+from ridelake.plans.layers import layers_from_folder
 from tests.conftest import assert_same_rows, duck
+from tests.expected_rides import ride_id
 
 CASES = [
     ("monthly_metrics", report_sql.MONTHLY_METRICS_SQL),
@@ -25,7 +29,6 @@ CASES = [
     ("check_coordinate_range", report_sql.CHECK_COORDINATE_RANGE_SQL),
     ("check_fact_dim_relationship", report_sql.CHECK_FACT_DIM_RELATIONSHIP_SQL),
     ("invalid_value_audit", report_sql.INVALID_VALUE_AUDIT_SQL),
-    ("trace_to_source", report_sql.TRACE_TO_SOURCE_SQL),
     ("rejected_rides", report_sql.REJECTED_RIDES_SQL),
     ("duplicate_load_report", report_sql.DUPLICATE_LOAD_REPORT_SQL),
     ("layer_counts", report_sql.LAYER_COUNTS_SQL),
@@ -43,9 +46,28 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def stored(request, spark, data_root, tmp_path_factory):
+    """A folder of stored tables and one of the models built from them (checked in test_models)."""
+    folder, models = f"{data_root}/{request.param}", str(tmp_path_factory.mktemp("models"))
+    layers = layers_from_folder(spark, folder)
+    for name, rows in (("base", layers.base), ("silver", layers.silver), ("fact", layers.fact), ("dim", layers.location_dim)):
+        rows.write.parquet(f"{models}/{name}.parquet")
+    return folder, models
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, data_root, scale, name, sql):
-    folder = f"{data_root}/{scale}"
-    got = getattr(report_jobs, name)(spark, folder)
-    assert_same_rows(got, duck(sql, folder))
+def test_report_matches_reference(spark, stored, name, sql):
+    folder, models = stored
+    assert_same_rows(getattr(report_jobs, name)(spark, folder), duck(sql, folder, models))
+
+
+def test_every_ride_is_traced_to_its_objects(spark, stored):
+    folder, models = stored
+    fact = set(spark.read.parquet(f"{models}/fact.parquet").toPandas()["ride_id"])
+    loads = Counter()
+    for row in spark.read.parquet(f"{folder}/staging_rides.parquet").collect():
+        if (key := ride_id(row)) in fact:
+            loads[key, row.source_file] += 1
+    got = report_jobs.trace_to_source(spark, folder).collect()
+    assert {(r.ride_id, r.source_file): r.loads for r in got} == loads
