@@ -56,9 +56,3 @@ def delete(spark: SparkSession, path: str) -> None:
     """Delete a path this job created (recursively)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()

@@ -43,9 +43,16 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return stored
 
 
-def read_published(spark: SparkSession, name: str) -> DataFrame:
-    """The current version of a published table or view of this session."""
-    return spark.table(name)
+def superseded_versions(spark: SparkSession, root: str, name: str, keep: int = 2) -> list[str]:
+    """Folders of all complete versions of a table but the newest ``keep``, oldest first.
+
+    Every publication adds a version. Nothing is removed here: whoever runs the
+    warehouse deletes these folders once no reader uses them.
+    """
+    if keep < 1:
+        raise ValueError("the newest version must stay")
+    done = sorted(filesystem.glob(spark, f"{root.rstrip('/')}/{name}/v-*/_SUCCESS"))
+    return [path.rsplit("/", 1)[0] for path in done[:-keep]]
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:

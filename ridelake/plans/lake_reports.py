@@ -65,6 +65,19 @@ def lake_partition_summary(lake: Lake) -> DataFrame:
         F.count_if(late).alias("late_objects"))
 
 
+def late_objects(lake: Lake) -> DataFrame:
+    """Objects written on a later UTC date than their folder's, with whole hours of delay and records."""
+    written, folder_date = F.col("last_modified"), ingestion_date_of(F.col("object_key"))
+    late = lake.objects.select("object_key", folder_date.alias("ingestion_date"), "last_modified", "size_bytes").where(
+        F.to_date(written) > folder_date)
+    stats = _object_line_stats(lake.lines.where(is_loadable(F.col("object_key"))))
+    seconds = F.unix_seconds(written) - F.unix_seconds(F.date_add("ingestion_date", 1).cast("timestamp"))
+    return late.join(stats, "object_key", "left").select(
+        "object_key", "ingestion_date", "last_modified", "size_bytes",
+        F.floor(seconds / 3600).cast("long").alias("hours_late"),
+        F.coalesce("non_blank", F.lit(0)).cast("long").alias("records"))
+
+
 def lake_bad_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object, with the reason and whether a load reads them.
 

@@ -240,3 +240,15 @@ def incremental_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides with a fare per km outside their borough's quartile fences."""
     return reports.fare_outlier_report(_fact(spark, data_dir))
+
+
+def zone_dwell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_dwell_profile(_fact(spark, data_dir))
+
+
+def double_counted_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.double_counted_rides(_fact(spark, data_dir))
+
+
+def late_object_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.late_objects(lake_from_tables(spark, data_dir))

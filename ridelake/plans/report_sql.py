@@ -245,3 +245,26 @@ LATE_MESSAGE_REPORT_SQL = """SELECT msg_partition, msg_offset, msg_timestamp, pr
 FROM (SELECT *, max(msg_timestamp) OVER (PARTITION BY msg_partition ORDER BY msg_offset
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM ride_messages)
 WHERE msg_timestamp < prior_max"""
+
+ZONE_DWELL_PROFILE_SQL = f"""WITH ends AS (
+  SELECT pickup_longitude AS x, pickup_latitude AS y, CAST(left(pickup_datetime, 19) AS TIMESTAMP) AS t, 1 AS s FROM fact
+  UNION ALL
+  SELECT dropoff_longitude, dropoff_latitude, CAST(left(pickup_datetime, 19) AS TIMESTAMP) + INTERVAL 15 MINUTE, 0 FROM fact)
+SELECT d.borough_approximation AS zone, CAST(hour(t) AS INTEGER) AS hour,
+  CAST(sum(s) AS BIGINT) AS starts, CAST(sum(1 - s) AS BIGINT) AS ends
+FROM ends JOIN dim d ON {ft('x')} = {ft('d.longitude')} AND {ft('y')} = {ft('d.latitude')} GROUP BY 1, 2"""
+
+DOUBLE_COUNTED_RIDES_SQL = """WITH f AS (SELECT *, CASE WHEN isfinite(fare_amount) THEN fare_amount END AS fare FROM fact)
+SELECT pickup_datetime, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, count(*) AS rides,
+  CASE WHEN count(DISTINCT fare) > 1 OR count(DISTINCT passenger_count) > 1 THEN 'value' ELSE 'missing' END AS difference,
+  CAST(round(sum(CAST(fare AS DECIMAL(28,8))), 2) AS DECIMAL(18,2)) AS fare_revenue,
+  CAST(round(sum(CAST(fare AS DECIMAL(28,8))) - max(CAST(fare AS DECIMAL(28,8))), 2) AS DECIMAL(18,2)) AS extra_revenue
+FROM f GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1"""
+
+LATE_OBJECT_REPORT_SQL = r"""WITH o AS (
+  SELECT *, CAST(regexp_extract(object_key, 'ingestion_date=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS d FROM lake_objects)
+SELECT object_key, d AS ingestion_date, last_modified, size_bytes,
+  CAST(floor(date_diff('second', CAST(d + 1 AS TIMESTAMP), CAST(last_modified AS TIMESTAMP)) / 3600) AS BIGINT) AS hours_late,
+  (SELECT count(*) FROM lake_lines l WHERE l.object_key = o.object_key AND o.object_key LIKE '%.jsonl'
+   AND regexp_matches(line_text, '\S')) AS records
+FROM o WHERE CAST(CAST(last_modified AS TIMESTAMP) AS DATE) > d"""

@@ -8,7 +8,7 @@ requires one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.schemas import RIDE_FIELDS
@@ -34,6 +34,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("escape", '"').csv(path))
 
 
+def _typed(name: str) -> Column:
+    """The value in its field's type; party sizes may be written as ``2.0``."""
+    value = F.col(name)
+    return (value.cast("double") if _TYPES[name] == "int" else value).cast(_TYPES[name])
+
+
 def ride_events(rows: DataFrame) -> DataFrame:
     """The seven typed ride fields of each row, plus a key over all source columns.
 
@@ -45,4 +51,4 @@ def ride_events(rows: DataFrame) -> DataFrame:
     fail = F.raise_error(F.lit("a ride has no passenger_count"))
     checked = rows.where(F.when(F.col("passenger_count").isNull(), fail).isNull())
     return checked.select(key.alias("msg_key"),
-                          *[F.col(n).cast(_TYPES[n]).alias(n) for n in RIDE_FIELDS])
+                          *[_typed(n).alias(n) for n in RIDE_FIELDS])

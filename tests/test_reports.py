@@ -43,6 +43,9 @@ CASES = [
     ("lake_partition_summary", report_sql.LAKE_PARTITION_SUMMARY_SQL),
     ("message_redeliveries", report_sql.MESSAGE_REDELIVERIES_SQL),
     ("late_message_report", report_sql.LATE_MESSAGE_REPORT_SQL),
+    ("zone_dwell_profile", report_sql.ZONE_DWELL_PROFILE_SQL),
+    ("double_counted_rides", report_sql.DOUBLE_COUNTED_RIDES_SQL),
+    ("late_object_report", report_sql.LATE_OBJECT_REPORT_SQL),
 ]
 
 

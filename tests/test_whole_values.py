@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.jsonrecord import decode_records
 from ridelake.functions.rounding import exact_sum, finite_or_null, mean2, round2
+from ridelake.operators.publish import publish_table, read_current, superseded_versions
+from ridelake.operators.quality import CheckFailed
 from ridelake.plans import lake_reports, loading
 from ridelake.plans.topic_reports import parse_ride_messages
-from ridelake.sources.lake import Lake, lake_from_files
+from ridelake.sources.lake import lake_from_files
 from ridelake.streaming import landing, refresh
 from ridelake.streaming.topic_streams import publish_counts, staging_records
 
@@ -80,4 +83,14 @@ def test_huge_and_infinite_values_stop_nothing(spark):
     fare = F.col("fare")
     assert str(fares.agg(mean2(exact_sum(fare), F.count(finite_or_null(fare)))).first()[0]) == "15.00"
     assert spark.createDataFrame([(1e17,), (1e300,)], "x double").where(round2(F.col("x")).isNotNull()).count() == 0
-    assert Lake
+
+
+def test_old_versions_are_named_and_failed_checks_raise(spark, tmp_path):
+    for n in range(4):
+        publish_table(spark.range(n), str(tmp_path), "t")
+    old = superseded_versions(spark, str(tmp_path), "t", keep=1)
+    assert len(old) == 3 and read_current(spark, str(tmp_path), "t").count() == 3
+    checks = spark.createDataFrame([("fact", "unique", 2, False)], "model string, check_name string, failures long, passed boolean")
+    loading.RefreshResult("load", checks.where("passed"), {}).require_passed()
+    with pytest.raises(CheckFailed):
+        loading.RefreshResult("load", checks, {}).require_passed()
