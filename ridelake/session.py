@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Noting the caller of every column expression costs more than planning the long decoding plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -83,6 +83,27 @@ def test_full_refresh_is_idempotent(spark, folder):
     assert all(r.passed for r in first.checks.collect())
 
 
+def test_merge_stopped_before_its_end_loses_nothing(spark, monkeypatch):
+    from datetime import datetime
+    ride = ('{"pickup_datetime": "2015-01-10 14:%02d:00 UTC", "pickup_longitude": -73.98, "pickup_latitude": 40.75,'
+            ' "dropoff_longitude": -73.95, "dropoff_latitude": 40.78, "passenger_count": 1, "fare_amount": 9.5}')
+    keys = [f"raw/ingestion_date=2026-12-0{n}/a.jsonl" for n in (1, 2, 3)]
+    lake = _lake(spark, [(k, 99, datetime(2026, 12, 1)) for k in keys], [(k, 1, ride % n) for n, k in enumerate(keys)])
+
+    def part(*wanted):
+        return Lake(lake.objects.where(F.col("object_key").isin(*wanted)), lake.lines)
+
+    marts = IncrementalMarts(spark, new_work_dir(spark, "stopped"))
+    assert marts.merge_batch(part(keys[0]), "one")
+    with monkeypatch.context() as patch:
+        patch.setattr("ridelake.plans.models.daily_metrics", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            marts.merge_batch(part(keys[1]), "two")
+    assert marts.fact().count() == 1 and marts.daily().first()["total_rides"] == 1
+    assert marts.merge_batch(part(*keys), "three") and not marts.merge_batch(part(*keys), "again")
+    assert marts.fact().count() == 3 and [r.total_rides for r in marts.daily().collect()] == [3]
+
+
 def test_incremental_merge_is_order_free_and_repeatable(spark, folder):
     lake = lake_from_tables(spark, folder)
     names = weekly_batches(lake)
