@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.publish import publish_table
 from ridelake.operators.quality import CheckFailed
-from ridelake.plans import audits, estimates, lake_reports, loading, reports, topic_reports
+from ridelake.plans import audits, compaction, estimates, lake_reports, loading, mart_export, reports, topic_reports
 from ridelake.plans.layers import layers_from_folder
 from ridelake.session import new_work_dir
 from ridelake.sources.lake import lake_from_tables
@@ -252,3 +252,13 @@ def double_counted_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_object_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_reports.late_objects(lake_from_tables(spark, data_dir))
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the lake into few files per arrival date; return its lines."""
+    return compaction.compact_lake(lake_from_tables(spark, data_dir), new_work_dir(spark, "compact-lake"))
+
+
+def ordered_mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the marts as sorted files; return each row's position."""
+    return mart_export.export_marts(layers_from_folder(spark, data_dir), new_work_dir(spark, "export"))
