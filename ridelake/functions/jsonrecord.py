@@ -130,6 +130,28 @@ def decode_records(text: Column, fields=RECORD_FIELDS, strings_only: bool = Fals
     return F.struct(*parts, is_object.alias("is_object"))
 
 
+def field_types(text: Column) -> Column:
+    """Array of (field, json_type) of a JSON object's own fields; NULL for any other text.
+
+    Of a name that repeats within the object, the last value counts.
+    """
+    schema = T.StructType([T.StructField("r", T.MapType(T.StringType(), T.VariantType())),
+                           T.StructField(_END, T.BooleanType())])
+    whole = F.from_json(F.concat(F.lit('{"r":'), text, F.lit(f',"{_END}":true}}')), schema, JSON_OPTIONS)
+    names = F.map_keys(whole["r"])
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
+
+    def typed(entry: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
+        return F.struct(entry["key"].alias("field"), F.when(kind == "VOID", "null").when(kind == "STRING", "string")
+                        .when(kind == "BOOLEAN", "boolean").when(kind.startswith("ARRAY"), "array")
+                        .when(kind.startswith("OBJECT"), "object").otherwise("number").alias("json_type"))
+
+    return F.when(whole[_END], F.transform(F.filter(F.map_entries(whole["r"]), is_last), typed))
+
+
 def is_blank(text: Column) -> Column:
     """Empty or white space only (Unicode white space included)."""
     return text.rlike(r"(?U)^\s*$")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.jsonrecord import decode_records, is_blank, json_kind
+from ridelake.functions.jsonrecord import decode_records, field_types, is_blank, json_kind
+from ridelake.schemas import RECORD_FIELDS
 from ridelake.sources.lake import Lake, ingestion_date_of, is_loadable
 
 
@@ -90,3 +91,15 @@ def lake_bad_lines(lines: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") != "object").select(
         "object_key", "line_no", "line_text", F.col("kind").alias("reason"),
         is_loadable(F.col("object_key")).alias("loadable"))
+
+
+def schema_drift(lines: DataFrame) -> DataFrame:
+    """Every field of the lake's records by JSON type: how many records hold it, and between which dates.
+
+    ``loaded`` tells whether the staging load takes the field. Lines that are not one JSON object are left out.
+    """
+    found = lines.where(is_loadable(F.col("object_key"))).select(
+        ingestion_date_of(F.col("object_key")).alias("date"), F.inline(field_types(F.col("line_text"))))
+    return found.groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("date").alias("first_date"), F.max("date").alias("last_date")).withColumn(
+        "loaded", F.col("field").isin([name for name, _ in RECORD_FIELDS]))

@@ -262,3 +262,8 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the marts as sorted files; return each row's position."""
     return mart_export.export_marts(layers_from_folder(spark, data_dir), new_work_dir(spark, "export"))
+
+
+def lake_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the lake's records with their JSON types and dates."""
+    return lake_reports.schema_drift(lake_from_tables(spark, data_dir).lines)
