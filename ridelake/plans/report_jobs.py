@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.publish import publish_table
 from ridelake.operators.quality import CheckFailed
-from ridelake.plans import audits, compaction, estimates, lake_reports, loading, mart_export, reports, topic_reports
+from ridelake.plans import (audits, compaction, estimates, fare_model, lake_reports, loading, mart_export, reports,
+                            schedule, topic_reports)
 from ridelake.plans.layers import layers_from_folder
 from ridelake.session import new_work_dir
 from ridelake.sources.lake import lake_from_tables
@@ -267,3 +268,14 @@ def ordered_mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields of the lake's records with their JSON types and dates."""
     return lake_reports.schema_drift(lake_from_tables(spark, data_dir).lines)
+
+
+def fare_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn fares from earlier rides and store the model; return later rides with their quoted fares."""
+    root = new_work_dir(spark, "fare-model")
+    return fare_model.backtest(publish_table(_fact(spark, data_dir), root, "fct_rides"), root).predictions
+
+
+def scheduled_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the marts weekly while the lake grows; return how every run ended."""
+    return schedule.run_schedule(lake_from_tables(spark, data_dir), new_work_dir(spark, "schedule"))
