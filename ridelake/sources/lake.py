@@ -4,11 +4,13 @@ A lake is an object store prefix ``raw/ingestion_date=YYYY-MM-DD/<stamp>.<suffix
 Jobs see it as
 
 * ``objects``: object_key, size_bytes, last_modified - one row per object;
-* ``lines``:   object_key, line_no (1-based), line_text - one row per line.
+* ``lines``:   object_key, line_no (1-based), line_text - one row per line;
+* ``records``: object_key, line_text - the same lines without their numbers.
 
-``lake_from_tables`` reads both from stored listings; ``lake_from_files`` builds
-them from real files. Objects are small by construction (a hundred records),
-so each file is read whole and split into lines inside its task.
+``lake_from_tables`` reads them from stored listings; ``lake_from_files`` builds
+them from real files. Numbering lines needs each file whole in one task, so
+``lines`` is for reports on single lines. Loads use ``records``, for which large
+files are read in splits and files ruled out by a filter on the key are not opened.
 """
 
 from __future__ import annotations
@@ -28,6 +30,17 @@ LOADABLE_SUFFIX = ".jsonl"
 class Lake:
     objects: DataFrame
     lines: DataFrame
+    splits: DataFrame | None = None     # lines without numbers, where they can be read faster
+
+    @property
+    def records(self) -> DataFrame:
+        return self.lines.select("object_key", "line_text") if self.splits is None else self.splits
+
+    def part(self, objects: DataFrame) -> Lake:
+        """Only the given objects and their lines."""
+        keys = objects.select("object_key")
+        lines, records = (df.join(keys, "object_key", "left_semi") for df in (self.lines, self.records))
+        return Lake(objects, lines, records)
 
 
 def lake_from_tables(spark: SparkSession, folder: str) -> Lake:
@@ -90,7 +103,10 @@ def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) ->
              .select("object_key", F.posexplode(F.split("content", r"\r\n|\n|\r")))
              .select("object_key", (F.col("pos") + 1).cast("int").alias("line_no"),
                      F.col("col").alias("line_text")))
-    return Lake(objects, lines)
+    records = (spark.read.option("recursiveFileLookup", "true").text(base)
+               .select(_relative_key(_plain_path(F.col("_metadata.file_path")), root_uri).alias("object_key"),
+                       F.col("value").alias("line_text")))
+    return Lake(objects, lines, records)
 
 
 def ingestion_date_of(key: Column) -> Column:

@@ -143,6 +143,7 @@ def test_lake_read_from_files_matches_tables(spark, folder, tmp_path):
     listed = {o["object_key"]: o["size_bytes"] for o in objects if o["size_bytes"] > 0}
     assert {k: v for k, v in sizes.items() if v > 0} == listed
     cols = ["source_file"] + [n for n, _ in RECORD_FIELDS]
+    assert norm_rows(lake.records, ["object_key", "line_text"]) == norm_rows(stored.records, ["object_key", "line_text"])
     from_files = loading.staging_rows(lake)
     assert norm_rows(from_files, cols) == norm_rows(loading.staging_rows(stored), cols)
 

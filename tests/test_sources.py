@@ -6,11 +6,13 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.plans import publishing
 from ridelake.schemas import RIDE_FIELDS
 from ridelake.session import new_work_dir
 from ridelake.sources.csvfile import read_csv, ride_events
+from ridelake.sources.lake import lake_from_files
 
 # Made-up source rows: extra columns, columns out of order, blank coordinates
 # and fares, a zone suffix, a quote and non-ASCII text in the time column.
@@ -63,3 +65,21 @@ def test_backfill_lands_jsonl_and_fails_on_blank_count(spark, csv_path, tmp_path
         publishing.backfill_lake(spark, str(bad), f"{other}/lake")
     from ridelake.operators import filesystem
     assert filesystem.list_files(spark, f"{other}/lake/raw", ".jsonl") == []
+
+
+def test_loads_read_large_objects_in_splits_and_skip_other_dates(spark, tmp_path):
+    for day in (1, 2):
+        folder = tmp_path / "raw" / f"ingestion_date=2026-12-0{day}"
+        folder.mkdir(parents=True)
+        (folder / "a b.jsonl").write_text("\n".join(f'{{"passenger_count": {n}}}' for n in range(20_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        lake = lake_from_files(spark, str(tmp_path))
+        one_day = lake.records.where(F.col("object_key").startswith("raw/ingestion_date=2026-12-02/"))
+        tasks = one_day.select(F.spark_partition_id().alias("task"), "object_key", "line_text").distinct()
+        assert tasks.count() == 20_000 and tasks.select("task").distinct().count() > 3
+        both, one = (df.rdd.getNumPartitions() for df in (lake.records, one_day))
+        assert one < both           # the other date's file is not opened
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
