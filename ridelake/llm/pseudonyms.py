@@ -24,15 +24,17 @@ KINDS = ("card", "phone", "address", "ssn", "date", "mail")
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 ROUNDS = 8
 
-_EDGE = r"(?<![\w.+-])"
-PATTERN = re.compile(
-    _EDGE + r"(?:"
-    r"(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})"
+_EDGE, _END = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
+# Each pattern is searched in what the ones before it left: numbers in a format of their
+# own, cards in their usual groups, then any digits that a card's checksum confirms.
+PATTERNS = tuple(re.compile(f"{_EDGE}(?:{p}){_END}", re.ASCII) for p in (
+    r"(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})"
-    r")(?![\w-]|\.\d)", re.ASCII)
+    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|(?:1-)?(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4})",
+    r"(?P<card>\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5})",
+    r"(?P<card>\d(?:[ -]?\d){12,18})"))
+STAMP = re.compile(_EDGE + r"\d{4}-\d\d-\d\d(?=T\d\d)", re.ASCII)
 MAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", re.ASCII)
 
 
@@ -82,8 +84,8 @@ def _card(text: str, key: bytes, undo: bool) -> str | None:
 
 def _phone(text: str, key: bytes, undo: bool) -> str | None:
     digits = re.sub(r"\D", "", text)
-    country = re.match(r"\+(1|7|\d\d)", text)
-    kept = len(country[1]) if country else 0
+    country = re.match(r"\+(1|7|\d\d)|1-", text)
+    kept = len(country[1] or "1") if country else 0
     n = len(digits) - kept
     if not 7 <= n <= 12:
         return None
@@ -155,6 +157,39 @@ _WRITERS: dict[str, Callable[[str, bytes, bool], str | None]] = {
     "card": _card, "phone": _phone, "address": _address, "ssn": _ssn, "date": _date, "mail": _mail}
 
 
+def _numbers(text: str, key: bytes, undo: bool, start: int = 0, end: int | None = None,
+             level: int = 0) -> Iterator[tuple[int, int, str, str]]:
+    """(start, end, kind, pseudonym) of the valid numbers between start and end, in order."""
+    if level == len(PATTERNS):
+        return
+    end = len(text) if end is None else end
+    at = start
+    while m := PATTERNS[level].search(text, at, end):
+        kind = m.lastgroup
+        new = _WRITERS[kind](m[0], key + kind.encode(), undo)
+        if new is None:         # another value may begin inside
+            at = m.end() if level == len(PATTERNS) - 1 else m.start() + 1
+            continue
+        yield from _numbers(text, key, undo, start, m.start(), level + 1)
+        yield m.start(), m.end(), kind, new
+        start = at = m.end()
+    yield from _numbers(text, key, undo, start, end, level + 1)
+
+
+def _readable_card(card: str, new: str, before: str, after: str, key: bytes, undo: bool) -> str:
+    """The card's pseudonym, permuted on until it is found between its neighbours like the card was."""
+    before, after = re.search(r"[\d -]*\Z", before[-40:])[0], re.match(r"[\d -]*", after[:40])[0]
+
+    def alone(x: str) -> bool:
+        found = [(s, e, k) for s, e, k, _ in _numbers(before + x + after, key, undo)]
+        return found == [(len(before), len(before + x), "card")]
+
+    if (not card.isdigit() or (before + after).strip()) and alone(card):
+        while not alone(new):
+            new = _card(new, key + b"card", undo)
+    return new
+
+
 def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, dict[str, int]]:
     """The text with its personal values replaced (or restored), and how many of each kind."""
     counts = dict.fromkeys(KINDS, 0)
@@ -167,7 +202,16 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, dict[s
     if "@" in text:
         text = MAIL.sub(lambda m: replace("mail", m[0]), text)
     if re.search("[0-9]", text):
-        text = PATTERN.sub(lambda m: replace(m.lastgroup, m[0]), text)
+        text = STAMP.sub(lambda m: replace("date", m[0]), text)
+        found, out, at = list(_numbers(text, key, undo)), [], 0
+        for n, (start, end, kind, new) in enumerate(found):
+            if kind == "card":
+                until = found[n + 1][0] if n + 1 < len(found) else len(text)
+                new = _readable_card(text[start:end], new, text[at:start], text[end:until], key, undo)
+            counts[kind] += 1
+            out += text[at:start], new
+            at = end
+        text = "".join(out) + text[at:]
     return text, counts
 
 
