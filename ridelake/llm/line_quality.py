@@ -2,8 +2,11 @@
 
 Every line is judged by three rules, each of which removes it:
 
-* punctuation: the line neither ends like a sentence nor holds about one
-  sentence mark per ``words_per_mark`` words (word lists, symbol noise);
+* punctuation: the line does not end like a sentence and has too few sentence
+  marks for its length, about one per ``words_per_mark`` words (word lists,
+  symbol noise). Sentences run over line ends, so a line is judged with the
+  ``near_lines`` lines before and after it in its paragraph. Short lines, such
+  as headings and list items, pass unless they are several groups of symbols;
 * navigation: two or more menu separators, one for every few words;
 * boilerplate: a short license, copyright, cookie or sign-up notice.
 
@@ -39,6 +42,8 @@ class LineRules:
     min_words: int = 20
     max_repeated_percent: int = 30
     words_per_mark: int = 25
+    short_words: int = 10
+    near_lines: int = 3
     words_per_separator: int = 6
     notice_words: int = 40
     max_lost: float = 0.5
@@ -61,16 +66,44 @@ def _has_word(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def line_passes(line: Column, rules: LineRules) -> Column:
-    """True when no rule removes the line. Lines without words always pass."""
-    def judge(n):
-        marks = F.regexp_count(line, F.lit(SENTENCE_MARK + r"+([\x20\x09-\x0D]|$)"))
-        separators = F.regexp_count(line, F.lit(SEPARATOR))
-        unpunctuated = ~line.rlike(SENTENCE_END) & (marks * rules.words_per_mark < n)
-        menu = (separators >= 2) & (separators * rules.words_per_separator >= n)
-        notice = (n <= rules.notice_words) & line.rlike(BOILERPLATE)
-        return (n == 0) | ~(unpunctuated | menu | notice)
-    return _bind(n_words_of(line), judge)
+def _measured_line(line: Column) -> Column:
+    """A line with its words, its sentence marks and whether it ends like a sentence."""
+    return F.struct(line.alias("line"), n_words_of(line).alias("n"),
+                    F.regexp_count(line, F.lit(SENTENCE_MARK + r"+([\x20\x09-\x0D]|$)")).alias("marks"),
+                    line.rlike(SENTENCE_END).alias("ends"))
+
+
+def _near(lines: Column, i: Column, step: int, rules: LineRules) -> tuple[Column, Column]:
+    """Words and marks of the lines next to line i on one side, up to a blank line."""
+    words = marks = F.lit(0)
+    for k in range(rules.near_lines, 0, -1):
+        x = F.get(lines, i + k * step)
+        words, marks = (F.when(x["n"] > 0, x[c] + more).otherwise(0) for c, more in (("n", words), ("marks", marks)))
+    return words, marks
+
+
+def _unpunctuated(lines: Column, x: Column, i: Column, rules: LineRules) -> Column:
+    (words_before, marks_before), (words_after, marks_after) = (_near(lines, i, step, rules) for step in (-1, 1))
+    # A sentence may begin in the line before or go on in the next: its mark there counts here too.
+    shared = ((marks_before > 0) & ~F.get(lines, i - 1)["ends"]) | (
+        (marks_after > 0) & F.get(lines, i + 1)["line"].rlike(r"^[\x20\x09-\x0D]*\p{Ll}"))
+    too_long = (x["marks"] + 1 + F.coalesce(shared, F.lit(False)).cast("int")) * rules.words_per_mark < x["n"]
+    no_marks = ((x["marks"] + marks_before + marks_after == 0)
+                & (x["n"] + words_before + words_after > rules.words_per_mark))
+    noise = (x["n"] > 1) & ~x["line"].rlike(r"[\p{L}\p{N}]")
+    return ~x["ends"] & (x["marks"] * rules.words_per_mark < x["n"]) & (
+        noise | ((x["n"] > rules.short_words) & (too_long | no_marks)))
+
+
+def passing_lines(lines: Column, rules: LineRules) -> Column:
+    """The lines that no rule removes. Lines without words always pass."""
+    def passes(measured, x, i):
+        separators = F.regexp_count(x["line"], F.lit(SEPARATOR))
+        menu = (separators >= 2) & (separators * rules.words_per_separator >= x["n"])
+        notice = (x["n"] <= rules.notice_words) & x["line"].rlike(BOILERPLATE)
+        return (x["n"] == 0) | ~(menu | notice | _unpunctuated(measured, x, i, rules))
+    return _bind(F.transform(lines, _measured_line), lambda measured: F.transform(
+        F.filter(measured, lambda x, i: passes(measured, x, i)), lambda x: x["line"]))
 
 
 def _repeated_words(words: Column, size: int = 8) -> Column:
@@ -116,7 +149,7 @@ def judge_text(text: Column, rules: LineRules = LineRules()) -> Column:
     measured = _bind(words_of(text), lambda w: F.struct(
         F.size(w).alias("n"), _repeated_words(w).alias("repeat")))
     return _bind(measured, lambda m: _bind(F.split(text, "\n", -1), lambda lines: _bind(
-        F.filter(lines, lambda x: line_passes(x, rules)),
+        passing_lines(lines, rules),
         lambda kept: lines_result(lines, kept, m["n"], m["repeat"]))))
 
 

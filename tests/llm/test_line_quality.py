@@ -1,4 +1,7 @@
 import re
+import textwrap
+
+import pytest
 
 from ridelake.llm.line_quality import LineRules, clean_lines, document_quality
 from tests.llm.texts import odd_documents
@@ -52,6 +55,22 @@ def test_bad_lines_go_and_prose_stays(spark):
     assert by_id[1]["doc"]["kept"] == "k" and by_id[1]["doc"]["n_words"] == 7
 
 
+@pytest.mark.parametrize("width", [40, 70, 160])
+def test_wrapped_prose_keeps_every_line(spark, width):
+    prose = [
+        "The old ferry that used to carry farmers and their animals across the lake every morning before sunrise "
+        "was sold to a museum last spring, where visitors can now walk through the engine room and read the letters "
+        "that the crew wrote home during the long winters when the ice kept them in the harbour for weeks.",
+        "Nobody on the island expected the new bridge to change the daily life of the village as much as it did. "
+        "Children who had never seen a traffic light before the summer now wait at one on their way to school, and "
+        "the baker sells more bread to people passing through than to the neighbours who have known the shop for years."]
+    text = "\n\n".join(["What the bridge changed", *[textwrap.fill(p, width) for p in prose], "- bread and rolls\n- fresh milk"])
+    junk = textwrap.fill("thing house table green " * 60, width=90)
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\n\n{junk}\n\n# $ % & *")], "doc_id long, text string")
+    got = {r["doc"]["doc_id"]: r["clean_text"] for r in clean_lines(docs).collect()}
+    assert got[1] == text == got[2].rstrip()
+
+
 def test_lost_share_decides_and_empty_tables_pass(spark):
     text = "menu | home | news | about\n" * 1 + "A line of plain words that ends as it should, with a full stop and nothing else to say."
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
