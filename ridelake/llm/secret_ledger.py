@@ -23,7 +23,17 @@ from ridelake.operators import filesystem
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import read_table
 
-RULES = "2"      # raise when a pattern below changes: every blob is then scanned again
+RULES = "3"      # raise when a pattern below changes: every blob is then scanned again
+
+# A private key runs from its BEGIN to its END line. If that is missing, the lines of
+# base64 count that follow, also behind header fields, quotes or written-out line breaks.
+_BETWEEN = r"""(?:[\s"'`+>#,;|*]|\\[nrt])"""
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+PRIVATE_KEY = (
+    f"-----BEGIN {_KEY_LABEL}(?:"
+    f"[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}"
+    rf"|(?:{_BETWEEN}*+[A-Za-z-]++:\x20[^\n\\]*+)*+(?:{_BETWEEN}*+[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:{_BETWEEN}++[A-Za-z0-9+/=]++(?=[\x20\t\r\x22']*+(?:\n|\\n|$)))?+)?+")
 
 # kind: pattern, least length, and the group whose length counts (0: the whole match).
 BASE_KINDS = {
@@ -32,7 +42,7 @@ BASE_KINDS = {
     "hex": ("[0-9a-f]{16,}", 16, 0),
 }
 EXTRA_KINDS = {
-    "pem": ("-----BEGIN [A-Z ]*PRIVATE KEY-----", 1, 0),
+    "pem": (PRIVATE_KEY, 1, 0),
     "jwt": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 1, 0),
     "forge": ("gh[opsur]_[A-Za-z0-9]{36,}", 1, 0),
     "chat": ("xox[abprs]-[A-Za-z0-9-]{10,}", 1, 0),
