@@ -19,6 +19,8 @@ from ridelake.llm.token_ids import tokenizer_path
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import read_table
 
+NEAR_PERCENT = 80        # documents this similar count as copies
+
 
 def _with_text(doc: str, columns: list[str], text) -> list:
     """The columns of a document struct with another text and its length."""
@@ -34,7 +36,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    kept = near_duplicate_components(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    kept = near_duplicate_components(docs, NEAR_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 
 

@@ -5,9 +5,10 @@ Two documents are linked when their sets' Jaccard similarity reaches the
 threshold; linked documents, however indirectly, form a component.
 
 1. Documents with equal sets collapse to their first id.
-2. The minima of ``BANDS * ROWS`` universal hash functions are cut into bands.
-   Documents agreeing on a band are a bucket. The chance that a pair at 0.85
-   shares none of the 20 bands is one in 100,000.
+2. The minima of universal hash functions are cut into bands of ``ROWS``.
+   Documents agreeing on a band are a bucket. There are as many bands as the
+   threshold needs (20 at 85%, 29 at 80%): a pair that just reaches it shares
+   none of them once in 100,000 cases.
 3. Each bucket compares its members with its first document only. Links count
    after an exact comparison of the full sets.
 4. Members of one bucket that are still in different components may be linked
@@ -18,7 +19,9 @@ threshold; linked documents, however indirectly, form a component.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,26 @@ from ridelake.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 85
-BANDS, ROWS = 20, 5
+ROWS = 5                # minima in a band
+MISSED = 1e-5           # chance that a pair at the threshold shares no band
 CHUNK = 4096            # shingles hashed at once
 SAMPLED = 25            # members that tell which shingles are common in a bucket
 
-_NUMBERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, (2, BANDS * ROWS, 1), dtype=np.uint64)
-_FACTOR, _SHIFT = _NUMBERS[0] * np.uint64(2) + np.uint64(1), _NUMBERS[1]
-_PLACE = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_SECOND_NAME = mix(np.arange(1, 2, dtype=np.uint64))[0] | np.uint64(1)
+
+
+def bands_for(percent: int) -> int:
+    """The bands that pairs at this similarity need."""
+    apart = 1 - (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log(apart)) if apart > 0 else 1
+
+
+@cache
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Factors and shifts of n hash functions, and a factor for each one's place in its band."""
+    numbers = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, (2, n, 1), dtype=np.uint64)
+    place = mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
+    return numbers[0] * np.uint64(2) + np.uint64(1), numbers[1], place
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[tuple[int, np.ndarray]]:
@@ -58,15 +74,17 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[tuple[int, np
             yield row, np.unique(hashes[edges[k]:edges[k + 1]])
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
+def _bands(shingles: np.ndarray, n: int) -> np.ndarray:
+    factor, shift, place = _hash_functions(n * ROWS)
+    least = np.full(n * ROWS, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), CHUNK):
-        np.minimum(least, (shingles[at:at + CHUNK] * _FACTOR + _SHIFT).min(axis=1), out=least)
-    return mix((mix(least) * _PLACE).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+        np.minimum(least, (shingles[at:at + CHUNK] * factor + shift).min(axis=1), out=least)
+    return mix((mix(least) * place).reshape(n, ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, a 128-bit name of the set (s1, s2) and the bands of every row."""
+    n_bands = bands_for(percent)
     names = ["doc_id", "n_shingles", "s1", "s2", "bands"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +93,8 @@ def signatures(docs: DataFrame) -> DataFrame:
             for _, found in shingle_sets(batch.column(1)):
                 n.append(len(found))
                 names1.append(mix(found).sum(dtype=np.uint64))
-                names2.append(mix(found ^ _PLACE[0]).sum(dtype=np.uint64))
-                bands.append(_bands(found) if len(found) else [])
+                names2.append(mix(found ^ _SECOND_NAME).sum(dtype=np.uint64))
+                bands.append(_bands(found, n_bands) if len(found) else [])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(n, pa.int64()), pa.array(np.array(names1, np.uint64).view(np.int64)),
                 pa.array(np.array(names2, np.uint64).view(np.int64)), pa.array(bands, pa.list_(pa.int64()))], names)
@@ -201,7 +219,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     out; repeated rows each give a row. An empty table gives no rows.
     """
     name = ["n_shingles", "s1", "s2"]
-    signed = signatures(docs).checkpoint()
+    signed = signatures(docs, percent).checkpoint()
     worded = signed.where("n_shingles > 0")
     classes = worded.groupBy(*name).agg(F.min("doc_id").alias("first"))
     firsts = worded.join(classes, name).where("doc_id = first").select("doc_id", F.explode("bands").alias("band"))

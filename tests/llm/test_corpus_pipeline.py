@@ -41,3 +41,10 @@ def test_stored_and_empty_documents(spark, data_root):
     for _, step in corpus_pipeline.STAGES:
         rows = step(spark, docs, "")
         assert rows.count() == 0
+
+
+def test_copies_that_agree_by_four_fifths_go(spark):
+    words = prose(random.Random(3), 160, 10 ** 6).split()
+    changed = [f"new{n}" if n in (40, 80, 120) else w for n, w in enumerate(words)]      # 141 of 171 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_first_copies(spark, docs, "").collect()] == [1]
