@@ -35,16 +35,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group; a row that repeats another goes too."""
     kept = near_duplicate_components(docs, NEAR_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mask in place of every secret."""
     found = find_secrets(docs, SecretLedger(spark, new_work_dir(spark, "secret-ledger"))).where(
-        F.size("secrets") > 0).select("doc_id", "secrets").dropDuplicates(["doc_id"])
-    rows = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id") == found["doc_id"], "left")
+        F.size("secrets") > 0).select("blob", "secrets").dropDuplicates(["blob"])
+    rows = docs.select(F.struct("*").alias("doc")).join(found, F.sha2("doc.text", 256) == found["blob"], "left")
     text = F.when(F.col("secrets").isNull(), F.col("doc.text")).otherwise(mask_secrets(F.col("doc.text"), F.col("secrets")))
     return rows.select(*_with_text("doc", docs.columns, text))
 

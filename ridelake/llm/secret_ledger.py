@@ -73,12 +73,12 @@ def scan_texts(blobs: DataFrame) -> DataFrame:
     """Findings (blob, kind, start, end; code points, end exclusive) of (blob, text) rows.
 
     Matches are leftmost and do not overlap within a kind. Their positions are
-    running sums of the gaps and match lengths before them.
+    running sums of the gaps and match lengths before them. Repeated rows count once.
     """
     hits = (blobs.select("blob", F.array(*[_matches(F.col("text"), k) for k in KINDS]).alias("by_kind"))
             .select("blob", F.explode("by_kind").alias("hits"))
             .select("blob", F.posexplode("hits").alias("at", "hit"))
-            .select("blob", "at", "hit.*"))
+            .select("blob", "at", "hit.*").dropDuplicates(["blob", "kind", "at"]))
     before = Window.partitionBy("blob", "kind").orderBy("at")
     end = F.sum((F.col("gap") + F.col("size")).cast("bigint")).over(before)
     return (hits.withColumn("end", end).where("long")

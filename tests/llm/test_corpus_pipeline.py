@@ -48,3 +48,12 @@ def test_copies_that_agree_by_four_fifths_go(spark):
     changed = [f"new{n}" if n in (40, 80, 120) else w for n, w in enumerate(words)]      # 141 of 171 shingles are shared
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
     assert [r["doc_id"] for r in corpus_pipeline.keep_first_copies(spark, docs, "").collect()] == [1]
+
+
+def test_repeated_rows_are_kept_once_and_masked(spark):
+    # The tokens are made up.
+    texts = [prose(random.Random(n), 60) + f"token=abcdefghijkl{n} and token=mnopqrstuvwx{n} end" for n in (1, 2)]
+    docs = spark.createDataFrame([(1, texts[0], 9), (1, texts[0], 9), (1, texts[1], 9)], "doc_id long, text string, n_chars long")
+    hidden = [r["text"] for r in corpus_pipeline.hide_secrets(spark, docs, "").collect()]
+    assert len(hidden) == 3 and all(t.endswith("[secret] and [secret] end") for t in hidden)
+    assert corpus_pipeline.keep_first_copies(spark, docs.where(docs["text"] == texts[0]), "").count() == 1
