@@ -8,9 +8,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.jsonrecord import is_blank
 from ridelake.operators import filesystem
-from ridelake.plans.loading import loadable_lines
-from ridelake.sources.lake import Lake, ingestion_date_of
+from ridelake.sources.lake import Lake, ingestion_date_of, is_loadable
 
 FILE_BYTES = 128 << 20
 COLUMNS = "ingestion_date date, source_object string, line_no int, line_text string"
@@ -33,7 +33,8 @@ def compact_lake(lake: Lake, root: str, file_bytes: int = FILE_BYTES) -> DataFra
     """
     spark = lake.lines.sparkSession
     known = read_compacted(spark, root).select(F.col("source_object").alias("object_key")).distinct()
-    lines = loadable_lines(lake).join(known, "object_key", "left_anti").select(
+    records = lake.lines.where(is_loadable(F.col("object_key")) & ~is_blank(F.col("line_text")))
+    lines = records.join(known, "object_key", "left_anti").select(
         ingestion_date_of(F.col("object_key")).alias("ingestion_date"), F.col("object_key").alias("source_object"),
         "line_no", "line_text")
     sizes = lines.groupBy(F.col("ingestion_date").alias("date")).agg(
