@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.token_ids import END_OF_TEXT, WordTokenizer, tokenizer_path
+from ridelake.llm.worker_memory import gives_back_memory
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import read_table
 
@@ -37,6 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
 
     Every document ends with one id for its end, so a NULL or empty text gives one id.
     """
+    @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer.of(tokenizer)
         for batch in batches:

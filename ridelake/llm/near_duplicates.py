@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
 from ridelake.llm.wordscan import first_words, hash_spans, hash_words, mix, word_blocks
+from ridelake.llm.worker_memory import gives_back_memory
 from ridelake.sources.tables import read_table
 
 SHINGLE = 5
@@ -87,6 +88,7 @@ def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     n_bands = bands_for(percent)
     names = ["doc_id", "n_shingles", "s1", "s2", "bands"]
 
+    @gives_back_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, names1, names2, bands = [], [], [], []
@@ -105,6 +107,7 @@ def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc_id, shingles) of the wanted documents, the hashes as bytes."""
+    @gives_back_memory
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for _, s in shingle_sets(batch.column(1))]
@@ -137,6 +140,7 @@ def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
+    @gives_back_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -150,6 +154,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _common_shingles(families: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, shingles) that at least half of a few members of a's buckets have."""
+    @gives_back_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -172,6 +177,7 @@ def _prefixes(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     names = ["a", "b", "shingle", "size", "left"]
 
+    @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (batch.column(k).to_numpy() for k in (0, 1))

@@ -133,7 +133,8 @@ def find_secrets(docs: DataFrame, ledger: SecretLedger) -> DataFrame:
     """Secrets of every row of ``docs`` (doc_id, text, any other columns).
 
     Returns doc_id, ``blob``, ``secrets`` (array of start, rank, end, kind by
-    start, then kind as listed above), and ``n_<kind>`` for the base kinds. A NULL
+    start, then kind as listed above, and ``covered``, the end of the text that
+    earlier secrets reach), and ``n_<kind>`` for the base kinds. A NULL
     text counts as empty and has no secrets; repeated rows each give a row; rows
     without doc_id are scanned like the others.
     """
@@ -144,8 +145,10 @@ def find_secrets(docs: DataFrame, ledger: SecretLedger) -> DataFrame:
                 .withColumn("key", F.coalesce(F.col("doc_id").cast("string"), F.col("blob"))))
     ledger.scan(versions.select("key", "blob", "text"))
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).cast("int")
-    per_blob = ledger.findings().groupBy("blob").agg(
-        F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind"))).alias("secrets"))
+    before = Window.partitionBy("blob").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("end").over(before), F.lit(0)).cast("bigint")
+    per_blob = ledger.findings().withColumn("rank", rank).withColumn("covered", covered).groupBy("blob").agg(
+        F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "covered"))).alias("secrets"))
     none = F.array().cast(per_blob.schema["secrets"].dataType)
     found = versions.select("doc_id", "blob").join(per_blob, "blob", "left").select(
         "doc_id", "blob", F.coalesce("secrets", none).alias("secrets"))
@@ -154,16 +157,21 @@ def find_secrets(docs: DataFrame, ledger: SecretLedger) -> DataFrame:
 
 def mask_secrets(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """The text with every found span replaced by the mask; overlapping spans become one."""
-    def step(done, s):
-        new = s["start"] >= done["upto"]
-        gap = F.substr(text, (done["upto"] + 1).cast("int"), (s["start"] - done["upto"]).cast("int"))
-        return F.struct(
-            F.when(new, F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"]).alias("out"),
-            F.greatest(done["upto"], s["end"]).alias("upto"))
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("upto"))
-    return F.when(F.size(secrets) == 0, text).otherwise(F.aggregate(
-        secrets, start, step, lambda done: F.concat(done["out"], F.substr(text, (done["upto"] + 1).cast("int")))))
+    guard = F.encode(F.lit("|"), "UTF-32")      # a byte order mark at the front would be dropped
+
+    def masked(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substr(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            return F.substr(F.decode(F.concat(guard, part), "UTF-32"), F.lit(2))
+
+        apart = F.filter(secrets, lambda s: s["start"] >= s["covered"])
+        gaps = F.transform(apart, lambda s: between(s["covered"], s["start"]))
+        last = between(F.array_max(F.transform(secrets, lambda s: s["end"])), (F.length(wide) / 4).cast("bigint"))
+        return F.array_join(F.concat(gaps, F.array(last)), mask)
+
+    # With four bytes per code point, a part is found without reading what lies before it.
+    # As the only item of an array, the converted text is made once and not for every secret.
+    return F.when(F.size(secrets) == 0, text).otherwise(F.transform(F.array(F.encode(text, "UTF-32")), masked)[0])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.llm.token_ids import END_OF_TEXT, WordTokenizer, tokenizer_path
+from ridelake.llm.worker_memory import gives_back_memory
 from ridelake.sources.tables import read_table
 
 CAPACITY = 4096
@@ -43,6 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
 
+    @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer.of(tokenizer)
         for batch in batches:
@@ -148,6 +150,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     return dealt.groupBy("sequence_id").applyInPandas(pack, schema)
 
 
+def join_sequences(packed: DataFrame) -> DataFrame:
+    """Whole sequences (sequence_id, doc_ids, ids) of packed pieces that hold their ids, in order of their places."""
+    held = F.sort_array(F.collect_list(F.struct("offset", "doc_id", F.hex("ids").alias("ids"))))
+    return packed.groupBy("sequence_id").agg(held.alias("held")).select(
+        "sequence_id", F.col("held.doc_id").alias("doc_ids"), F.unhex(F.array_join("held.ids", "")).alias("ids"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Place of every piece of the stored documents in sequences of 4096 tokens."""
     docs = read_table(spark, folder, "documents")

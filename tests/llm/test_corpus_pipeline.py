@@ -1,10 +1,15 @@
 import os
+import random
+from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.texts import prose, odd_documents
-import random
+from ridelake.llm.sequence_packing import join_sequences
+from ridelake.llm.token_ids import END_OF_TEXT, tokenizer_path
+from tests.llm.texts import odd_documents, prose
 
 
 @pytest.fixture(autouse=True)
@@ -31,8 +36,21 @@ def test_each_step_works_on_what_the_last_one_kept(spark):
     assert {n for n, *_ in good} | {300} <= set(seen["quality rules"]) and 9 not in seen["quality rules"]
     assert kept & {100, *range(200, 205)} == {100}
     assert "[secret]" in seen["secret scan"][300]["text"] and set(seen["secret scan"]) == kept
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
-    assert {r["doc_id"] for r in packed} == set(seen["source mix"]) <= kept
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert {r["doc_id"] for r in packed.collect()} == set(seen["source mix"]) <= kept
+    # Reading the sequences back gives the ids of every text the mix took, in whole.
+    plain, texts = Tokenizer.from_file(tokenizer_path()), Counter()
+    for r in join_sequences(packed).collect():
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        # Only pieces that fill a sequence alone have no end.
+        ends = [k + 1 for k, n in enumerate(ids) if n == END_OF_TEXT] or [4096]
+        assert len(ids) <= 4096 and len(ends) == len(r["doc_ids"])
+        texts.update((n, tuple(ids[a:b])) for n, a, b in zip(r["doc_ids"], [0, *ends], ends))
+    want = Counter()
+    for r in docs.collect():
+        ids = (*plain.encode(r["text"], add_special_tokens=False).ids, END_OF_TEXT)
+        want.update((r["doc_id"], ids[k:k + 4096]) for k in range(0, len(ids), 4096))
+    assert texts == want
 
 
 def test_stored_and_empty_documents(spark, data_root):
