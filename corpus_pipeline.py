@@ -3,6 +3,7 @@
 Bad lines and bad texts go, one document of each near-duplicate group stays,
 secrets are masked, sources are mixed to their weights, and what is left is
 packed into training sequences. Each step works on all rows the one before kept.
+``sequence_packing.join_sequences`` turns the result into whole sequences.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from ridelake.session import new_work_dir
 from ridelake.sources.tables import read_table
 
 NEAR_PERCENT = 80        # documents this similar count as copies
+GROUP_PIECES = 4_000     # packed in one task with their ids, at most 64 MB
 
 
 def _with_text(doc: str, columns: list[str], text) -> list:
@@ -42,8 +44,11 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mask in place of every secret."""
-    found = find_secrets(docs, SecretLedger(spark, new_work_dir(spark, "secret-ledger"))).where(
-        F.size("secrets") > 0).select("blob", "secrets").dropDuplicates(["blob"])
+    work = new_work_dir(spark, "secrets")
+    find_secrets(docs, SecretLedger(spark, f"{work}/ledger")).where(F.size("secrets") > 0).select(
+        "blob", "secrets").dropDuplicates(["blob"]).write.parquet(f"{work}/found")
+    # Few texts hold secrets. Read from files, they have a known size, and if they are small no text is shuffled.
+    found = spark.read.parquet(f"{work}/found")
     rows = docs.select(F.struct("*").alias("doc")).join(found, F.sha2("doc.text", 256) == found["blob"], "left")
     text = F.when(F.col("secrets").isNull(), F.col("doc.text")).otherwise(mask_secrets(F.col("doc.text"), F.col("secrets")))
     return rows.select(*_with_text("doc", docs.columns, text))
@@ -55,8 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return pack_pieces(token_pieces(docs, tokenizer_path(), with_ids=False))
+    """Every piece of every document with its token ids and its place in the training sequences."""
+    return pack_pieces(token_pieces(docs, tokenizer_path()), group_pieces=GROUP_PIECES)
 
 
 STAGES = [
