@@ -6,7 +6,9 @@ best-bin-first: a priority queue holds the nodes seen so far by the inner produc
 with their centre, and the best one is opened next. How many leaves a query
 visits is calibrated: up to ``PROBES`` vectors are searched exhaustively, and the
 visits are widened until the leaves hold the wanted share of their true
-neighbours.
+neighbours. The same is done for the tree cut off at every depth, and the cheapest
+depth is used: deep where vectors form clusters, since few leaves then hold the
+neighbours, and shallow where they don't and small leaves would only add visits.
 
 Equal vectors are searched once. Of each only as many ids are kept as a result
 can show, and the results go back to all rows, so one very common vector costs
@@ -33,6 +35,7 @@ LEAST_SAMPLED = 16       # of which the sample must hold as many
 BRANCHES = 8
 PROBES = 200             # exhaustively searched vectors for the calibration
 RECALL = 0.97
+VISIT = 256              # a visit of a leaf costs as much as comparing so many vectors
 BLOCK = 1024             # vectors or queries compared at once
 
 
@@ -77,11 +80,26 @@ class Tree:
             open_ += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node]) if (nearest == k).any()]
         return out
 
-    def visits(self, vectors: np.ndarray, count: int) -> Iterator[list[int]]:
-        """The first ``count`` leaves of each vector's best-bin-first walk."""
+    def cut(self, depth: int) -> tuple[Tree, list[int]]:
+        """The tree without nodes below ``depth``, and its leaf for each leaf of this one."""
+        cut = Tree(self.centres, list(self.children), [-1] * len(self.leaf))
+        leaf_of, open_, leaves = [0] * (max(self.leaf) + 1), [(0, 0, -1)], 0
+        while open_:
+            node, level, leaf = open_.pop()
+            if leaf < 0 and (level == depth or not self.children[node]):
+                leaf = cut.leaf[node] = leaves
+                cut.children[node] = []
+                leaves += 1
+            if self.leaf[node] >= 0:
+                leaf_of[self.leaf[node]] = leaf
+            open_ += [(child, level + 1, leaf) for child in self.children[node]]
+        return cut, leaf_of
+
+    def visits(self, vectors: np.ndarray, count: int, sizes: np.ndarray | None = None, least: int = 0) -> Iterator[list[int]]:
+        """The first ``count`` leaves of each vector's best-bin-first walk; more if they hold fewer than ``least`` rows."""
         for scores in vectors @ self.centres.T:
-            queue, found = [(0.0, 0)], []
-            while queue and len(found) < count:
+            queue, found, held = [(0.0, 0)], [], 0
+            while queue and (len(found) < count or held < least):
                 _, node = heapq.heappop(queue)
                 while self.children[node]:
                     # Go on with the best child at once; the others wait in the queue.
@@ -89,6 +107,7 @@ class Tree:
                         heapq.heappush(queue, (-scores[child], child))
                     _, node = heapq.heappop(queue)
                 found.append(self.leaf[node])
+                held += 0 if sizes is None else sizes[self.leaf[node]]
             yield found
 
 
@@ -144,7 +163,10 @@ class VectorIndex:
     """Distinct vectors (id, vector, ids, leaf) filed in a fitted tree."""
 
     def __init__(self, rows: DataFrame, keep: int, recall: float = RECALL):
-        """``rows`` holds vec_id and embedding, any others; ``keep`` is the longest result wanted."""
+        """``rows`` holds vec_id and embedding, any others; ``keep`` is the longest result wanted.
+
+        Repeated rows count as one candidate.
+        """
         # One id more than wanted, since a query leaves itself out.
         self.keep, self.dimension = keep + 1, 0
         valid = rows.where("vec_id is not null").where(usable(F.col("embedding"))).select(
@@ -153,8 +175,8 @@ class VectorIndex:
         self.dimension = sizes["n"] if sizes else 0
         valid = valid.where(F.size("vector") == self.dimension)
         first = Window.partitionBy("vector").orderBy("vec_id")
-        distinct = (valid.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= self.keep)
-                    .groupBy("vector").agg(F.min("vec_id").alias("id"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
+        distinct = (valid.withColumn("rank", F.dense_rank().over(first)).where(F.col("rank") <= self.keep)
+                    .groupBy("vector").agg(F.min("vec_id").alias("id"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
                     .checkpoint())
         total = distinct.count()
         chosen = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(max(total, 1)))
@@ -167,16 +189,24 @@ class VectorIndex:
                 leaf = tree.file(_matrix(batch.column(1))) if len(batch) else []
                 yield batch.append_column("leaf", pa.array(leaf, pa.int64()))
 
-        self.rows = distinct.select("id", "vector", "ids").mapInArrow(
+        rows = distinct.select("id", "vector", "ids").mapInArrow(
             file, "id long, vector array<double>, ids array<long>, leaf long").checkpoint()
-        self.visited = self._calibrate(recall, total)
+        sizes = np.zeros(max(tree.leaf) + 1, np.int64)
+        for r in rows.groupBy("leaf").count().collect():
+            sizes[r["leaf"]] = r["count"]
+        self.tree, leaf_of, self.visited = self._calibrate(rows, recall, total)
+        self.sizes = np.bincount(leaf_of, sizes).astype(np.int64)
+        self.rows = rows.withColumn("leaf", F.get(F.expr(f"array({', '.join(map(str, leaf_of))})"), F.col("leaf").cast("int")))
+
+    def _calibrate(self, rows: DataFrame, recall: float, total: int) -> tuple[Tree, list[int], int]:
+        """The tree at its cheapest depth, its leaf for each leaf of the full tree, and the leaves to visit.
 
-    def _calibrate(self, recall: float, total: int) -> int:
-        """How many leaves hold the wanted share of true neighbours of vectors picked by hash."""
+        So many leaves hold the wanted share of true neighbours of vectors picked by hash.
+        """
         chosen = F.pmod(F.xxhash64(F.lit(2), "id"), F.lit(max(total, 1)))
-        probes = self.rows.where(chosen < PROBES).select("vector").limit(2 * PROBES).toArrow()["vector"].combine_chunks()
+        probes = rows.where(chosen < PROBES).select("vector").limit(2 * PROBES).toArrow()["vector"].combine_chunks()
         if not len(probes):
-            return 1
+            return *self.tree.cut(1), 1
         probes, keep = _matrix(probes), self.keep
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,14 +218,21 @@ class VectorIndex:
                     leaves = pd.Series(part.column(2).to_numpy(), index=ids)
                     yield pa.RecordBatch.from_pandas(best.assign(leaf=leaves[best["id"]].to_numpy()), preserve_index=False)
 
-        found = self.rows.select("id", "vector", "leaf").mapInArrow(search, "query long, id long, score double, leaf long")
-        true = _best(found, keep).toPandas()
-        order = [{leaf: k for k, leaf in enumerate(seen)} for seen in self.tree.visits(probes, max(self.tree.leaf) + 1)]
-        needed = np.array([order[q][leaf] for q, leaf in zip(true["query"], true["leaf"])])
-        visited = 1
-        while (needed < visited).mean() < recall:
-            visited += 1 + visited // 8
-        return visited
+        found = rows.select("id", "vector", "leaf").mapInArrow(search, "query long, id long, score double, leaf long")
+        true, best = _best(found, keep).toPandas(), None
+        for depth in range(1, len(self.tree.leaf) + 1):
+            tree, leaf_of = self.tree.cut(depth)
+            leaves = max(tree.leaf) + 1
+            order = [{leaf: k for k, leaf in enumerate(seen)} for seen in tree.visits(probes, leaves)]
+            needed = np.array([order[q][leaf_of[leaf]] for q, leaf in zip(true["query"], true["leaf"])])
+            visited = 1
+            while (needed < visited).mean() < recall:
+                visited += 1 + visited // 8
+            cost = visited * (VISIT + total / leaves)
+            if best is None or cost < best[0]:
+                best = cost, tree, leaf_of, visited
+            if leaves == len(leaf_of):
+                return best[1:]
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest other vectors of each query row (vec_id, embedding, any others).
@@ -204,7 +241,7 @@ class VectorIndex:
         by score and then vec_id. Queries that are not usable or have another
         dimension than the index give no rows; repeated rows each give theirs.
         """
-        tree, visited, keep = self.tree, self.visited, self.keep
+        tree, visited, sizes, keep = self.tree, self.visited, self.sizes, self.keep
         asked = queries.where("vec_id is not null").where(usable(F.col("embedding"))).select(
             F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<double>").alias("vector")
         ).where(F.size("vector") == self.dimension).checkpoint()
@@ -214,7 +251,7 @@ class VectorIndex:
             for batch in batches:
                 for at in range(0, len(batch), BLOCK):
                     part = batch.slice(at, BLOCK)
-                    seen = list(tree.visits(_matrix(part.column(1)), visited))
+                    seen = list(tree.visits(_matrix(part.column(1)), visited, sizes, keep))
                     row = np.repeat(np.arange(len(part)), [len(s) for s in seen])
                     yield part.take(pa.array(row)).append_column("leaf", pa.array(np.concatenate(seen), pa.int64()))
 
