@@ -256,15 +256,27 @@ class VectorIndex:
                     yield part.take(pa.array(row)).append_column("leaf", pa.array(np.concatenate(seen), pa.int64()))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked_ids, best = np.zeros(0, np.int64), pd.DataFrame()
             for batch in batches:
                 for asked_, held in zip(batch.column(0), batch.column(1)):
                     ids = asked_.values.field("id").to_numpy()
-                    best = _top(_matrix(asked_.values.field("vector")), held.values.field("id").to_numpy(),
-                                _matrix(held.values.field("vector")), keep)
-                    yield pa.RecordBatch.from_pandas(best.assign(query=ids[best["query"]]), preserve_index=False)
+                    found = _top(_matrix(asked_.values.field("vector")), held.values.field("id").to_numpy(),
+                                 _matrix(held.values.field("vector")), keep)
+                    found["query"] = ids[found["query"]]
+                    # The blocks of a leaf follow each other, so only the best of all of them leave the task.
+                    if np.array_equal(ids, asked_ids):
+                        best = pd.concat([best, found]).sort_values(["score", "id"], ascending=[False, True])
+                        best = best.groupby("query").head(keep)
+                        continue
+                    if len(best):
+                        yield pa.RecordBatch.from_pandas(best, preserve_index=False)
+                    asked_ids, best = ids, found
+            if len(best):
+                yield pa.RecordBatch.from_pandas(best, preserve_index=False)
 
         visits = distinct.select("id", "vector").mapInArrow(walk, "id long, vector array<double>, leaf long")
-        pairs = _blocks(visits, "asked").join(_blocks(self.rows.select("leaf", "id", "vector"), "held"), "leaf")
+        # A merge join gives each asked block all its partners in a row.
+        pairs = _blocks(visits, "asked").join(_blocks(self.rows.select("leaf", "id", "vector"), "held").hint("merge"), "leaf")
         found = _best(pairs.select("asked", "held").mapInArrow(compare, "query long, id long, score double"), keep)
         # Best first: a list of (-score, id) sorts by score and then by id.
         members = found.join(self.rows.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("id"))
