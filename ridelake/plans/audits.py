@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import geo, timeparts
 from ridelake.functions.numtext import ride_id_of
+from ridelake.operators.publish import read_current
 from ridelake.operators.quality import duplicate_values, null_count, orphans, out_of_range
 from ridelake.plans.layers import RideLayers
 from ridelake.plans.models import has_required_fields, pickup_in_city
@@ -163,6 +164,27 @@ def layer_counts(layers: RideLayers) -> DataFrame:
     return row.selectExpr(f"stack(6, {stack}) AS (layer, row_count)")
 
 
+STORED_LAYERS = {"ride_fact": "fct_rides", "location_dim": "dim_locations", "daily_metrics": "agg_daily_metrics"}
+
+
+def stored_layer_check(staging: DataFrame, root: str) -> DataFrame:
+    """Rows of every published table below ``root`` beside the rows that staging calls for.
+
+    ``layer_counts`` works out what a refresh should have stored. The stored
+    counts come from the tables' newest complete versions, whose file footers hold
+    them, so a table that lost rows, or was never written (0 rows), stands out.
+    """
+    spark = staging.sparkSession
+    rows = []
+    for layer, table in STORED_LAYERS.items():
+        stored = read_current(spark, root, table)
+        rows.append((layer, stored.count() if stored is not None else 0))
+    held = spark.createDataFrame(rows, "layer string, stored_rows long")
+    return layer_counts(RideLayers(staging)).join(F.broadcast(held), "layer").select(
+        "layer", F.col("row_count").alias("expected_rows"), "stored_rows",
+        (F.col("row_count") == F.col("stored_rows")).alias("complete"))
+
+
 def load_audit(staging: DataFrame) -> DataFrame:
     """Records per lake object and the span of their load times."""
     return staging.groupBy("source_file").agg(

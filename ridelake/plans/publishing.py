@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import filesystem
+from ridelake.operators.line_files import write_json_lines
 from ridelake.plans.topic_reports import decode_rides
 from ridelake.schemas import RIDE_FIELDS
 from ridelake.sources.csvfile import read_csv, ride_events
@@ -82,20 +83,15 @@ def backfill_lake(spark: SparkSession, csv_path: str, lake_root: str,
     """Land every CSV row as a JSON line under ``raw/ingestion_date=<run date>/`` in one batch.
 
     The write goes to a work folder first; the job's file commit means a
-    failure (a blank passenger count) lands nothing. The files are then moved
-    into the lake with a ``.jsonl`` suffix. Returns the landed rides decoded.
+    failure (a blank passenger count) lands nothing. One folder rename then moves
+    its ``.jsonl`` files into the lake. Returns the landed rides decoded.
     """
     now = run_time or datetime.now(timezone.utc)
-    root = lake_root.rstrip("/")
-    work = f"{root}/_backfill/run={now.strftime('%Y%m%d_%H%M%S%f')}"
-    lines = ride_messages(ride_events(read_csv(spark, csv_path))).select(F.col("msg_value").alias("value"))
-    lines.write.mode("error").text(work)
-    folder = f"{root}/raw/ingestion_date={now.strftime('%Y-%m-%d')}"
-    stamp = now.strftime("%Y%m%d_%H%M%S%f")
-    for n, path in enumerate(sorted(filesystem.list_files(spark, work, ".txt"))):
-        filesystem.move(spark, path, f"{folder}/{stamp}_backfill_{n:05d}.jsonl")
-    filesystem.delete(spark, work)
-    landed = (spark.read.option("basePath", f"{root}/raw").option("pathGlobFilter", f"{stamp}_backfill_*.jsonl")
-              .text(folder))
+    root, run = lake_root.rstrip("/"), f"backfill-{now.strftime('%Y%m%d_%H%M%S%f')}"
+    lines = ride_messages(ride_events(read_csv(spark, csv_path))).select("msg_value")
+    write_json_lines(lines, f"{root}/_backfill/{run}")
+    folder = f"{root}/raw/ingestion_date={now.strftime('%Y-%m-%d')}/batch={run}"
+    filesystem.move(spark, f"{root}/_backfill/{run}", folder)
+    landed = spark.read.option("basePath", f"{root}/raw").text(folder)
     decoded = decode_rides(landed.select("ingestion_date", "value"), "value", ["ingestion_date"])
     return decoded.select(F.col("ingestion_date").cast("date").alias("ingestion_date"), *RIDE_FIELDS)

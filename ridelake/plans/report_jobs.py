@@ -132,6 +132,13 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.layer_counts(layers_from_folder(spark, data_dir))
 
 
+def stored_layer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the marts, then compare what is stored with what staging calls for."""
+    root, staged = new_work_dir(spark, "layer-check"), staging(spark, data_dir)
+    loading.build_marts(staged, root)
+    return audits.stored_layer_check(staged, root)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_audit(staging(spark, data_dir))
 

@@ -2,8 +2,9 @@
 
 Each micro-batch keeps the messages whose value is valid JSON (NaN tokens
 allowed) and writes them as text with at most ``batch_size`` lines per file,
-published as ``raw/ingestion_date=YYYY-MM-DD/batch=<stream>-<id>/<stamp>_<n>.jsonl``
-under the UTC arrival date.
+published in the folder ``raw/ingestion_date=YYYY-MM-DD/batch=<stream>-<id>/``
+under the UTC arrival date. The tasks name their files, so the driver renames one
+folder per batch, however many files it has.
 
 Delivery is exactly once across stops: source positions live in the query's
 checkpoint, and a batch's files appear in the lake in one folder rename, so a
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.jsonrecord import decode_records, json_kind
 from ridelake.operators import filesystem as fsys
+from ridelake.operators.line_files import write_json_lines
 
 DEFAULT_BATCH_SIZE = 100
 
@@ -55,8 +57,8 @@ def land_batch(batch: DataFrame, batch_id: int | str, lake_root: str, batch_size
     Batch numbers start again with every new checkpoint, so ``land_stream`` puts
     the stream's own id before them.
 
-    Every attempt writes into a fresh work folder of its own, names the files
-    ``.jsonl`` there, and then publishes them with one folder rename to
+    Every attempt writes its ``.jsonl`` files into a fresh work folder of its own
+    and then publishes them with one folder rename to
     ``raw/ingestion_date=<date>/batch=<id>/`` (a batch has one arrival date).
     The published folder is the batch's commit mark: a replayed batch whose
     folder exists is skipped, and a crashed attempt leaves only its own work
@@ -67,21 +69,13 @@ def land_batch(batch: DataFrame, batch_id: int | str, lake_root: str, batch_size
     if fsys.glob(spark, f"{root}/raw/ingestion_date=*/batch={batch_id}"):
         return
     work = f"{root}/_landing/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-    now = datetime.now(timezone.utc)
-    date = now.strftime("%Y-%m-%d")
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%d")
     # The batch feeds two branches (objects, other values); keep it for the write.
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lines = landable_lines(batch)
-        lines.write.mode("error").option("maxRecordsPerFile", str(batch_size)).text(work)
+        write_json_lines(landable_lines(batch), work, batch_size)
     finally:
         batch.unpersist()
-    stamp = now.strftime("%Y%m%d_%H%M%S%f")
-    for n, path in enumerate(sorted(fsys.list_files(spark, work, ".txt"))):
-        fsys.move(spark, path, f"{work}/{stamp}_{n:05d}.jsonl")
-    for leftover in fsys.list_files(spark, work):
-        if not leftover.endswith(".jsonl"):
-            fsys.delete(spark, leftover)
     fsys.move(spark, work, f"{root}/raw/ingestion_date={date}/batch={batch_id}")
 
 
