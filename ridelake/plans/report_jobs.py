@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.publish import publish_table
 from ridelake.operators.quality import CheckFailed
 from ridelake.plans import (audits, compaction, estimates, fare_model, lake_reports, loading, mart_export, reports,
-                            schedule, topic_reports)
+                            next_pickups, schedule, secret_history, topic_reports, unusual_days as day_reports)
 from ridelake.plans.layers import layers_from_folder
 from ridelake.session import new_work_dir
 from ridelake.sources.lake import lake_from_tables
@@ -286,3 +286,23 @@ def fare_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the marts weekly while the lake grows; return how every run ended."""
     return schedule.run_schedule(lake_from_tables(spark, data_dir), new_work_dir(spark, "schedule"))
+
+
+def refresh_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the marts weekly while the lake grows; return the trips each refresh changed."""
+    return schedule.refresh_differences(lake_from_tables(spark, data_dir), new_work_dir(spark, "differences"))
+
+
+def next_pickup_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next pickup near each ride's dropoff."""
+    root = new_work_dir(spark, "next-pickups")
+    return next_pickups.next_pickups(publish_table(_fact(spark, data_dir), root, "fct_rides"), root)
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return day_reports.unusual_days(_fact(spark, data_dir))
+
+
+def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each version of the secret rules finds in every arrival of the stored files."""
+    return secret_history.ledger_history(read_table(spark, data_dir, "file_versions"), new_work_dir(spark, "secret-history"))

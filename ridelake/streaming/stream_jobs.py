@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.publish import read_current
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import read_table, stream_table
-from ridelake.streaming import landing, refresh, topic_streams
+from ridelake.streaming import landing, offset_gaps, refresh, topic_streams
 from ridelake.streaming.changelog import read_changelog
 from ridelake.schemas import RIDE_KEY
 
@@ -38,6 +38,13 @@ def stream_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table")
 
 
+def stream_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of topic offsets that brought no ride."""
+    work = new_work_dir(spark, "stream_offset_gaps")
+    offset_gaps.write_offset_gaps(_messages(spark, data_dir), f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(offset_gaps.GAP_SCHEMA).parquet(f"{work}/table")
+
+
 def _aggregate(spark: SparkSession, data_dir: str, name: str, build, key: list[str]) -> DataFrame:
     work = new_work_dir(spark, name)
     q = topic_streams.start_aggregation(build(_messages(spark, data_dir)), f"{work}/changelog",
