@@ -47,7 +47,11 @@ def permute_number(value: int, size: int, key: bytes, undo: bool = False) -> int
 
     def noise(turn: int, part: int) -> int:
         seed = turn.to_bytes(1, "big") + part.to_bytes(width, "big")
-        return int.from_bytes(hashlib.blake2b(seed, key=key, digest_size=min(64, width + 8)).digest(), "big") & mask
+        found = hashlib.blake2b(seed, key=key, digest_size=min(64, width + 8)).digest()
+        # One digest has 64 bytes at most; long values need more, or their upper digits would stay.
+        for block in range(1, -(-(width + 8) // 64)):
+            found += hashlib.blake2b(block.to_bytes(4, "big") + seed, key=key).digest()
+        return int.from_bytes(found, "big") & mask
 
     while True:
         left, right = value >> half, value & mask

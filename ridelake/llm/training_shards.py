@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.token_ids import END_OF_TEXT, WordTokenizer, tokenizer_path
 from ridelake.llm.wordscan import mix
+from ridelake.operators import filesystem
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import read_table
 
 LENGTH = 4096            # ids in a sequence
 SHARD = 4096             # sequences in a shard: 32 MB
+TASK_SHARDS = 16         # shards that a task writes, if there are many
 BATCH_IDS = 4 << 20
 ID = np.dtype("<u2")
 ROUNDS = 6
@@ -171,10 +173,11 @@ def write_training_shards(docs: DataFrame, folder: str, work: str, tokenizer: st
     stream), length, ids_crc32 and the doc_ids it holds; it is also stored as
     ``folder/index``. Only the last sequence of the stream is shorter; zeros fill
     its stride. NULL and empty texts give just the end id; repeated rows are
-    written again; an empty table gives no shard. ``folder`` and ``work`` are URIs
-    that every executor can write to.
+    written again; an empty table gives no shard. ``folder`` and ``work`` are on a
+    file system that every executor can write to; without a scheme, on Spark's own.
     """
     spark = docs.sparkSession
+    folder, work = (filesystem.qualified(spark, f) for f in (folder, work))
     _stream(docs, tokenizer).write.option("compression", "zstd").parquet(f"{work}/stream")
     stored = spark.read.parquet(f"{work}/stream")
     n = F.length("ids") / ID.itemsize
@@ -186,8 +189,12 @@ def write_training_shards(docs: DataFrame, folder: str, work: str, tokenizer: st
     stream = stored.join(F.broadcast(parts.select("part", "before")), "part").select((F.col("start") + F.col("before")).alias("start"), "doc_id", "ids")
     spark_fs, path = arrow_fs.FileSystem.from_uri(folder)
     spark_fs.create_dir(path)
-    (_fragments(stream, length, -(-total // length), shard, key)
-     .repartition("shard").sortWithinPartitions("slot", "at")
+    sequences = int(-(-total // length))
+    shards = max(1, -(-sequences // shard))
+    # Every task writes a run of neighbouring shards, and all tasks the same number, give or take one.
+    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // TASK_SHARDS))
+    (_fragments(stream, length, sequences, shard, key)
+     .repartitionById(tasks, F.floor(F.col("shard") * tasks / shards).cast("int")).sortWithinPartitions("slot", "at")
      .mapInArrow(_write(folder, length), "shard long, slot long, sequence long, length long, ids_crc32 long, doc_ids array<long>")
      .write.parquet(f"{folder}/index"))
     return spark.read.parquet(f"{folder}/index")
@@ -209,6 +216,5 @@ def read_slots(folder: str, first: int, count: int, length: int = LENGTH, shard:
 def document_shards(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write the stored documents as training shards in a new folder and return their index."""
     work = new_work_dir(spark, "training-shards")
-    work = work if "://" in work or work.startswith("file:") else f"file://{work}"
     return write_training_shards(read_table(spark, folder, "documents"), f"{work}/shards", work,
                                  tokenizer_path(tokenizer_folder))

@@ -22,8 +22,9 @@ def test_shards_give_back_every_id(spark, tmp_path):
     plain = Tokenizer.from_file(tokenizer_path())
     rows = [(n, t) for n, _, t in odd_documents()]
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, slot int, ids int").repartition(3)
+    # Without a scheme, the folder is on the file system that Spark is configured with.
+    index = write_training_shards(docs, f"{tmp_path}/shards", f"{tmp_path}/work", tokenizer_path(), length=64, shard=8).collect()
     folder = f"file://{tmp_path}/shards"
-    index = write_training_shards(docs, folder, f"file://{tmp_path}/work", tokenizer_path(), length=64, shard=8).collect()
     index.sort(key=lambda r: r["slot"])
     assert [r["slot"] for r in index] == list(range(len(index))) and all(r["shard"] == r["slot"] // 8 for r in index)
     read = list(read_slots(folder, 0, len(index), 64, 8))
