@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.operators import filesystem
 from ridelake.sources.tables import read_table
 
 RAW_PREFIX = "raw/"
@@ -61,19 +62,9 @@ def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toString().rstrip("/")
-
-
 def lake_exists(spark: SparkSession, root: str) -> bool:
     """True when the lake root exists (a missing lake is treated as empty)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return filesystem.exists(spark, root)
 
 
 def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) -> Lake:
@@ -88,7 +79,7 @@ def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) ->
     if not lake_exists(spark, base):
         return Lake(spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp"),
                     spark.createDataFrame([], "object_key string, line_no int, line_text string"))
-    root_uri = _qualified(spark, root)
+    root_uri = filesystem.qualified(spark, root)
     objects = (spark.read.format("binaryFile")
                .option("recursiveFileLookup", "true")
                .load(base)
