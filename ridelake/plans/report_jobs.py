@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.publish import publish_table
 from ridelake.operators.quality import CheckFailed
-from ridelake.plans import (audits, compaction, estimates, fare_model, lake_reports, loading, mart_export, reports,
-                            next_pickups, schedule, secret_history, topic_reports, unusual_days as day_reports)
+from ridelake.plans import (audits, compaction, demand_forecast, estimates, fare_model, lake_reports, loading, mart_export,
+                            next_pickups, reports, ride_release, schedule, secret_history, topic_reports,
+                            unusual_days as day_reports)
 from ridelake.plans.layers import layers_from_folder
 from ridelake.session import new_work_dir
 from ridelake.sources.lake import lake_from_tables
@@ -303,6 +304,17 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_reports.unusual_days(_fact(spark, data_dir))
 
 
+def anonymous_ride_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides for outsiders, each sharing its time and places with at least nine others."""
+    root = new_work_dir(spark, "release")
+    return ride_release.release_rides(publish_table(_fact(spark, data_dir), root, "fct_rides"), root).rides
+
+
+def borough_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn demand from earlier rides and store the model; return forecasts beside the rides of later days."""
+    return demand_forecast.forecast_demand(_fact(spark, data_dir), new_work_dir(spark, "demand")).forecasts
+
+
 def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each version of the secret rules finds in every arrival of the stored files."""
     return secret_history.ledger_history(read_table(spark, data_dir, "file_versions"), new_work_dir(spark, "secret-history"))
