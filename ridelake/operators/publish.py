@@ -23,9 +23,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-                  max_records_per_file: int | None = None) -> DataFrame:
+                  max_records_per_file: int | None = None, lookup_by: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` below ``root`` and repoint its view.
 
+    Searches for single values of the column ``lookup_by`` skip file blocks without them.
     Returns the stored table read back, so later steps read the files rather
     than recompute the plan.
     """
@@ -37,6 +38,11 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    if lookup_by:
+        # The writer picks the smallest filter that fits a block's values, up to 8 MB for some millions of them.
+        writer = (writer.option(f"parquet.bloom.filter.enabled#{lookup_by}", "true")
+                  .option(f"parquet.bloom.filter.adaptive.enabled#{lookup_by}", "true")
+                  .option("parquet.bloom.filter.max.bytes", str(8 * 1024 * 1024)))
     writer.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     stored.createOrReplaceTempView(name)

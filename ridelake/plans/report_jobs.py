@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.publish import publish_table
 from ridelake.operators.quality import CheckFailed
 from ridelake.plans import (audits, compaction, demand_forecast, estimates, fare_model, lake_reports, loading, mart_export,
-                            next_pickups, reports, ride_release, schedule, secret_history, topic_reports,
-                            unusual_days as day_reports)
+                            next_pickups, reports, ride_lookup, ride_release, schedule, secret_history,
+                            topic_reports, unusual_days as day_reports)
 from ridelake.plans.layers import layers_from_folder
 from ridelake.session import new_work_dir
 from ridelake.sources.lake import lake_from_tables
@@ -304,6 +304,12 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_reports.unusual_days(_fact(spark, data_dir))
 
 
+def highest_fare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store where every ride came from, then look up the rides with the highest fares."""
+    trace = ride_lookup.publish_trace(staging(spark, data_dir), new_work_dir(spark, "trace"))
+    return ride_lookup.highest_fare_sources(_fact(spark, data_dir), trace)
+
+
 def anonymous_ride_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides for outsiders, each sharing its time and places with at least nine others."""
     root = new_work_dir(spark, "release")
