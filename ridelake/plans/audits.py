@@ -131,33 +131,34 @@ def duplicate_loads(staging: DataFrame) -> DataFrame:
 def layer_counts(layers: RideLayers) -> DataFrame:
     """Row counts of staging and every published layer.
 
-    No layer is built in full. One aggregation per ride key gives the staging
-    and base counts. The keys that pass the silver filters are unpivoted into
-    tagged rows - each trip-end point, the pickup date and weekday, and one
-    marker per ride - and a single distinct aggregation counts silver (and
-    the fact, its projection), the dimension's points and the daily rows.
+    No layer is built in full. Staging is read once and reduced to one row per ride
+    key with its number of copies. Each key becomes tagged rows: a marker for itself
+    and, if it passes the silver filters, one more for the ride, one for each trip-end
+    point and one for its pickup date and weekday. Counting the distinct rows of each
+    tag gives base, silver (and the fact, its projection), the dimension's points
+    and the daily rows.
     """
-    staging = layers.staging
-    per_key = staging.groupBy(*RIDE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.agg(F.sum("n").cast("long").alias("staging"), F.count(F.lit(1)).alias("base"))
-    kept = staging.where(has_required_fields() & pickup_in_city()).select(*RIDE_KEY).distinct()
+    per_key = layers.staging.groupBy(*RIDE_KEY).agg(F.count(F.lit(1)).alias("copies"))
     ts = timeparts.wall_clock(F.col("pickup_datetime"))
     day_no = F.datediff(timeparts.pickup_date(ts), F.lit("1970-01-01").cast("date")).cast("double")
 
-    def tagged(kind, a, b):
+    def tagged(kind, a=F.lit(None), b=F.lit(None)):
         return F.struct(F.lit(kind).alias("kind"), a.cast("double").alias("a"), b.cast("double").alias("b"))
 
-    rows = kept.select(F.inline(F.array(
+    key = tagged("key")
+    in_silver = has_required_fields() & pickup_in_city()
+    rows = per_key.select("copies", F.inline(F.when(in_silver, F.array(
+        key, tagged("ride"),
         tagged("point", F.col("pickup_longitude"), F.col("pickup_latitude")),
         tagged("point", F.col("dropoff_longitude"), F.col("dropoff_latitude")),
-        tagged("day", day_no, timeparts.day_of_week(ts)),
-        tagged("ride", F.lit(None), F.lit(None)))))
-    groups = rows.groupBy("kind", "a", "b").agg(F.count(F.lit(1)).alias("n"))
-    per_kind = groups.groupBy().agg(
+        tagged("day", day_no, timeparts.day_of_week(ts)))).otherwise(F.array(key))))
+    groups = rows.groupBy("kind", "a", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies"))
+    row = groups.agg(
+        F.sum(F.when(F.col("kind") == "key", F.col("copies"))).alias("staging"),
+        F.sum(F.when(F.col("kind") == "key", F.col("n"))).alias("base"),
         F.sum(F.when(F.col("kind") == "ride", F.col("n"))).alias("silver"),
         F.count_if(F.col("kind") == "point").alias("location_dim"),
         F.count_if(F.col("kind") == "day").alias("daily_metrics"))
-    row = totals.crossJoin(per_kind)
     stack = ", ".join(f"'{n}', CAST(coalesce({c}, 0) AS BIGINT)" for n, c in [
         ("staging", "staging"), ("base", "base"), ("silver", "silver"), ("ride_fact", "silver"),
         ("location_dim", "location_dim"), ("daily_metrics", "daily_metrics")])

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import filesystem
+from ridelake.sources.listing import list_files
 from ridelake.sources.tables import read_table
 
 RAW_PREFIX = "raw/"
@@ -72,20 +73,15 @@ def lake_from_files(spark: SparkSession, root: str, prefix: str = RAW_PREFIX) ->
 
     Keys are bucket-relative (``raw/ingestion_date=.../x.jsonl``). Lines are
     split on universal line breaks; a final line break does not add a line.
-    Spark's file listing skips zero-byte files, so empty objects are absent
-    from this listing (they hold no records either way).
+    Empty objects are listed too: a lake that holds only those has data to load,
+    and its load fails for want of records. Every job that uses ``objects`` lists anew.
     """
     base = f"{root.rstrip('/')}/{prefix.rstrip('/')}"
     if not lake_exists(spark, base):
         return Lake(spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp"),
                     spark.createDataFrame([], "object_key string, line_no int, line_text string"))
     root_uri = filesystem.qualified(spark, root)
-    objects = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", "true")
-               .load(base)
-               .select(_relative_key(F.col("path"), root_uri).alias("object_key"),
-                       F.col("length").alias("size_bytes"),
-                       F.col("modificationTime").alias("last_modified")))
+    objects = list_files(spark, root, prefix.rstrip("/")).withColumnRenamed("path", "object_key")
     whole = (spark.read.option("recursiveFileLookup", "true")
              .text(base, wholetext=True)
              .select(_relative_key(_plain_path(F.col("_metadata.file_path")), root_uri).alias("object_key"),

@@ -140,8 +140,7 @@ def test_lake_read_from_files_matches_tables(spark, folder, tmp_path):
     stored = lake_from_tables(spark, folder)
     assert got_lines == norm_rows(stored.lines, ["object_key", "line_no", "line_text"])
     sizes = {r.object_key: r.size_bytes for r in lake.objects.collect()}
-    listed = {o["object_key"]: o["size_bytes"] for o in objects if o["size_bytes"] > 0}
-    assert {k: v for k, v in sizes.items() if v > 0} == listed
+    assert sizes == {o["object_key"]: o["size_bytes"] for o in objects}
     cols = ["source_file"] + [n for n, _ in RECORD_FIELDS]
     assert norm_rows(lake.records, ["object_key", "line_text"]) == norm_rows(stored.records, ["object_key", "line_text"])
     from_files = loading.staging_rows(lake)

@@ -8,11 +8,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.plans import publishing
+from ridelake.operators.quality import CheckFailed
+from ridelake.plans import lake_reports, loading, publishing
 from ridelake.schemas import RIDE_FIELDS
 from ridelake.session import new_work_dir
 from ridelake.sources.csvfile import read_csv, ride_events
 from ridelake.sources.lake import lake_from_files
+from ridelake.sources.listing import list_files
 
 # Made-up source rows: extra columns, columns out of order, blank coordinates
 # and fares, a zone suffix, a quote and non-ASCII text in the time column.
@@ -83,3 +85,34 @@ def test_loads_read_large_objects_in_splits_and_skip_other_dates(spark, tmp_path
         assert one < both           # the other date's file is not opened
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_lake_of_empty_objects_fails_its_load(spark, tmp_path):
+    folder = tmp_path / "lake" / "raw" / "ingestion_date=2026-12-01"
+    folder.mkdir(parents=True)
+    lake = lake_from_files(spark, f"{tmp_path}/lake")
+    assert lake_reports.input_gate(lake.objects).first().decision == "skip"
+    assert loading.refresh_staging(lake, f"{tmp_path}/marts").decision == "skip"
+    (folder / "1.jsonl").touch()
+    lake = lake_from_files(spark, f"{tmp_path}/lake")
+    assert tuple(lake_reports.input_gate(lake.objects).first()) == ("load", 1, 1)
+    with pytest.raises(CheckFailed, match="staging is empty"):
+        loading.refresh_staging(lake, f"{tmp_path}/marts")
+
+
+def test_listing_finds_files_at_every_depth(spark, tmp_path):
+    names = ["top.csv", "d=1/a b+c%20é.jsonl", "d=1/empty.jsonl", "d=1/batch=x-1/1.jsonl", "d=2/e/f/g/deep", "_d=3/named"]
+    hidden = [".crc", "_SUCCESS", "d=1/_temporary/0/part", "d=2/e/f/.part", "d=2/.k=1/x"]
+    for n, name in enumerate(names + hidden):
+        path = tmp_path / "my lake" / "raw" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"" if "empty" in name else b"x" * (n + 1))
+    (tmp_path / "my lake" / "raw" / "d=4").mkdir()
+    found = {r.path: r for r in list_files(spark, f"{tmp_path}/my lake", "raw").collect()}
+    assert {path: r.size_bytes for path, r in found.items()} == {
+        f"raw/{name}": 0 if "empty" in name else n + 1 for n, name in enumerate(names)}
+    when = (tmp_path / "my lake" / "raw" / "top.csv").stat().st_mtime
+    assert abs(found["raw/top.csv"].last_modified.timestamp() - when) < 1
+    read = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(f"{tmp_path}/my lake/raw")
+    assert read.count() == len(names) - 1       # the same files, but for the empty one
+    assert list_files(spark, str(tmp_path), "nothing").count() == 0
