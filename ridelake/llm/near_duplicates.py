@@ -12,9 +12,11 @@ threshold; linked documents, however indirectly, form a component.
 3. Each bucket compares its members with its first document only. Links count
    after an exact comparison of the full sets.
 4. Members of one bucket that are still in different components may be linked
-   without the first document. An exact prefix filter finds those pairs: sets
-   this similar must share one of their rarest shingles. Shingles that most of a
-   few members lack are taken as the rarest. No bucket is compared all with all.
+   without the first document. Each is described by its differences from the
+   shingles that most of a few members have. Members with few differences are
+   linked with the one that has fewest; any others must share some of their
+   differences, by which exactly those pairs are found. No bucket is compared
+   all with all.
 """
 
 from __future__ import annotations
@@ -152,68 +154,98 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long")
 
 
-def _common_shingles(families: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, shingles) that at least half of a few members of a's buckets have."""
+def _usual_shingles(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, members, usual, held): the shingles that several of a few members of a's buckets have, and how many do."""
     @gives_back_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for held in batch.column(1):
-                found, n = np.unique(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in held.values]), return_counts=True)
-                out.append(found[2 * n >= len(held.values)].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["a", "shingles"])
+            members, usual, counts = [], [], []
+            for sets in batch.column(1):
+                found, n = np.unique(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in sets.values]), return_counts=True)
+                several = (n > 1) | (2 * n >= len(sets.values))
+                members.append(len(sets.values))
+                usual.append(found[several].tobytes())
+                counts.append(n[several].astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(members, pa.int32()), pa.array(usual, pa.binary()),
+                                              pa.array(counts, pa.binary())], ["a", "members", "usual", "held"])
 
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("b"), "b"))
     few = families.select("a", "b", rank.alias("rank")).where(F.col("rank") <= SAMPLED)
-    return (few.join(sets, F.col("b") == F.col("doc_id")).groupBy("a").agg(F.collect_list("shingles").alias("held"))
-            .mapInArrow(count, "a long, shingles binary"))
+    return (few.join(sets, F.col("b") == F.col("doc_id")).groupBy("a").agg(F.collect_list("shingles").alias("sets"))
+            .mapInArrow(count, "a long, members int, usual binary, held binary"))
 
 
-def _prefixes(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, shingle, size, left): the shingles of b that a similar set in a's buckets must share one of.
+def _differences(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, weight, n, shingles): how each member b differs from the shingles that most members of a's buckets have.
 
-    Uncommon shingles come first, then the common ones, each by value: one order
-    for all members. ``left`` counts the shingles from this one to the end.
+    The ``n`` differences are b's other shingles and the common ones it lacks. Two
+    members are similar enough exactly when the differences they share, times
+    2 * (100 + percent), reach the sum of their weights. If that sum is above 0, they
+    share one of ``shingles``, each one's first differences, the rarest first.
     """
-    names = ["a", "b", "shingle", "size", "left"]
+    names = ["a", "b", "weight", "n", "shingles"]
 
     @gives_back_memory
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (batch.column(k).to_numpy() for k in (0, 1))
-            tokens, sizes = [], []
-            for x, y in _both(batch):
-                known = _common(y, x)
-                n = len(y) - -(-percent * len(y) // 100) + 1
-                tokens.append(np.concatenate([y[~known], y[known]])[:n])
-                sizes.append(len(y))
-            counts = [len(t) for t in tokens]
-            size = np.repeat(np.array(sizes, np.int64), counts)
-            place = np.concatenate([np.arange(n) for n in counts]) if counts else np.zeros(0, np.int64)
-            found = np.concatenate(tokens).view(np.int64) if counts else place
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
-                np.repeat(a, counts), np.repeat(b, counts), found, size, size - place)], names)
-
-    common = _common_shingles(families, sets).withColumnRenamed("shingles", "set_a")
-    members = families.join(sets.withColumnRenamed("shingles", "set_b"), F.col("b") == F.col("doc_id"))
-    return members.join(common, "a").select("a", "b", "set_a", "set_b").mapInArrow(cut, "a long, b long, shingle long, size long, left long")
+            weights, counts, firsts = [], [], []
+            for members, usual, held, own in zip(*(batch.column(k) for k in range(2, 6))):
+                members, own = members.as_py(), np.frombuffer(own.as_buffer(), np.uint64)
+                usual, held = np.frombuffer(usual.as_buffer(), np.uint64), np.frombuffer(held.as_buffer(), np.uint8).astype(np.int64)
+                common, has = 2 * held >= members, _common(usual, own)
+                known = common != has
+                differ = np.concatenate([own[~_common(own, usual)], usual[known]])
+                # A shingle that all of the few have may still be missing in others, so it comes after unknown ones.
+                often = np.concatenate([np.zeros(len(differ) - known.sum(), np.int64), np.where(common, members - held + 1, held)[known]])
+                weight = len(differ) * (100 + percent) - len(own) * (100 - percent)
+                # A similar set has at most 100 / percent times the shingles, and at least the shared differences.
+                shared = -(-(percent * weight - 100 * (100 - percent) * len(own)) // (percent * (100 + percent)))
+                weights.append(weight)
+                counts.append(len(differ))
+                firsts.append(differ[np.lexsort((differ, often))][:len(differ) - max(shared, 1) + 1].view(np.int64))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array(weights, pa.int64()), pa.array(counts, pa.int64()),
+                pa.array(firsts, pa.list_(pa.int64()))], names)
+
+    members = families.join(sets, F.col("b") == F.col("doc_id"))
+    return members.join(_usual_shingles(families, sets), "a").select("a", "b", "members", "usual", "held", "shingles").mapInArrow(
+        compare, "a long, b long, weight long, n long, shingles array<long>")
+
+
+def _near_lightest(members: DataFrame, group: list[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """Links of each group's members to its lightest one, where both weights sum to ``most`` or less.
+
+    Such members are similar. They get the lightest one's ``part``, so they need no
+    comparison with each other. Also returns the members of groups with several parts.
+    """
+    lightest = members.groupBy(*group).agg(F.min(F.struct("weight", "b", "part")).alias("lightest"),
+                                           F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
+    placed = members.join(lightest.drop("lo", "hi"), group)
+    near = F.col("weight") + F.col("lightest.weight") <= most
+    links = placed.where(near & (F.col("part") != F.col("lightest.part"))).select(F.col("lightest.b").alias("a"), "b")
+    return links, placed.withColumn("part", F.when(near, F.col("lightest.part")).otherwise(F.col("part")))
 
 
 def _rest(families: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of bucket members in different components that the first document did not link."""
+    """Pairs that link bucket members in different components that the first document did not link."""
     labelled = families.join(parts, F.col("b") == F.col("node"), "left").select(
         "a", "b", F.coalesce("component", "b").alias("part"))
     split = labelled.groupBy("a").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("a")
     open_ = labelled.join(split, "a", "left_semi").checkpoint()
-    tokens = _prefixes(open_.select("a", "b"), sets, percent).join(open_, ["a", "b"]).checkpoint()
-    shared = tokens.groupBy("a", "shingle").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-    tokens = tokens.join(shared.select("a", "shingle"), ["a", "shingle"], "left_semi")
+    members = _differences(open_.select("a", "b"), sets, percent).join(open_, ["a", "b"]).checkpoint()
+    one = 2 * (100 + percent)       # what a shared difference counts
+    links, members = _near_lightest(members, ["a"], 0)
+    tokens = members.select("a", "b", "weight", "n", "part", F.col("lightest.weight").alias("least"),
+                            F.posexplode("shingles").alias("at", "shingle")).withColumn("left", F.col("n") - F.col("at"))
+    # The differences that two sets must share have to fit behind this one in both.
+    tokens = tokens.where(F.col("left") * one >= F.col("weight") + F.col("least"))
+    more, tokens = _near_lightest(tokens, ["a", "shingle"], one)
     x, y = tokens.alias("x"), tokens.alias("y")
-    # The shared shingles needed by two sets of these sizes must fit behind this one in both.
-    room = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size"))
-    return x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
+    room = F.least("x.left", "y.left") * one >= F.col("x.weight") + F.col("y.weight")
+    rest = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
                   & (F.col("x.b") < F.col("y.b")) & (F.col("x.part") != F.col("y.part")) & room).select(
-        F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+        F.col("x.b").alias("a"), F.col("y.b").alias("b"))
+    return links.union(more).union(rest).distinct()
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from ridelake.llm import near_duplicates
 from ridelake.llm.components import connected_components
 from ridelake.llm.near_duplicates import document_components, near_duplicate_components
 from tests.llm.texts import odd_documents, prose
@@ -68,6 +69,23 @@ def test_components_equal_all_pairs(spark, seed):
     assert found(near_duplicate_components(docs)) == plain_components(texts)
 
 
+def test_copies_that_lie_apart_are_not_compared_all_with_all(spark, monkeypatch):
+    rng, texts = random.Random(6), {}
+    base = prose(rng, 150, 10 ** 6).split()
+    for n in range(400):
+        changed = set(rng.sample(range(150), rng.randrange(1, 9)))
+        texts[n] = " ".join(f"new{n}x{k}" if k in changed else w for k, w in enumerate(base))
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert found(near_duplicate_components(docs, 80)) == plain_components(texts, 80)
+    assert compared[1] < 2 * len(texts)
+
+
 def test_stored_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
