@@ -19,6 +19,7 @@ from ridelake.plans.models import KM_PER_DEGREE, trip_distance_km
 RADIUS_KM = 1.0
 WAIT_MINUTES = 60
 STEPS = (5, WAIT_MINUTES)      # minutes after the dropoff that are searched in turn
+WIDTH = 2                      # of a cell, in spans searched: wider ones repeat fewer questions but compare more pairs
 MICROS = 1_000_000
 
 # Half a hundredth more than the radius, since distances are compared as rounded.
@@ -33,24 +34,40 @@ def _micros(text: Column) -> Column:
     return (since.cast("interval second").cast("decimal(20,6)") * MICROS).cast("long")
 
 
-def _cells(value: Column, reach: float) -> Column:
-    """The cells, each two reaches wide, that hold everything within reach of a value."""
-    return F.sequence(F.floor((value - reach) / (2 * reach)), F.floor((value + reach) / (2 * reach)))
+def _cells(value: Column, low: float | int, high: float | int) -> Column:
+    """The cells that hold everything from ``low`` to ``high`` above a value.
+
+    A cell is ``WIDTH`` times as wide as that span, so it mostly takes one.
+    """
+    width = WIDTH * (high - low)
+    return F.sequence(F.floor((value + low) / width), F.floor((value + high) / width))
+
+
+def _questions_by_cell(asked: DataFrame, first: int, last: int) -> DataFrame:
+    """Each question in every cell of time and space where its answer may lie."""
+    return (asked.select("*", F.explode(_cells(F.col("ended"), first, last)).alias("slot"))
+            .select("*", F.explode(_cells(F.col("lat"), -_REACH_LAT, _REACH_LAT)).alias("cell_lat"))
+            .select("*", F.explode(_cells(F.col("lon"), -_REACH_LON, _REACH_LON)).alias("cell_lon")))
+
+
+def _pickups_by_cell(fact: DataFrame, first: int, last: int) -> DataFrame:
+    """The smallest ride id of each pickup point and moment, in its cell."""
+    cells = ["slot", "cell_lat", "cell_lon"]
+    placed = fact.select(F.col("pickup_longitude").alias("from_lon"), F.col("pickup_latitude").alias("from_lat"),
+                         _micros(F.col("pickup_datetime")).alias("started"), "ride_id").select(
+        "*", F.floor(F.col("started") / (WIDTH * (last - first))).alias("slot"),
+        F.floor(F.col("from_lat") / (WIDTH * 2 * _REACH_LAT)).alias("cell_lat"),
+        F.floor(F.col("from_lon") / (WIDTH * 2 * _REACH_LON)).alias("cell_lon"))
+    # Dealt by cell first, they are shuffled once for the grouping and the join with the questions.
+    return placed.repartition(*cells).groupBy(*cells, "from_lon", "from_lat", "started").agg(F.min("ride_id").alias("next_ride_id"))
 
 
-def _nearest_in_time(asked: DataFrame, pickups: DataFrame, first: int, last: int) -> DataFrame:
+def _nearest_in_time(asked: DataFrame, fact: DataFrame, first: int, last: int) -> DataFrame:
     """The earliest pickup for each question, from ``first`` up to ``last`` microseconds after the dropoff."""
-    width = last - first
-    slots = F.sequence(F.floor((F.col("ended") + first) / width), F.floor((F.col("ended") + last) / width))
-    spread = (asked.select("*", F.explode(slots).alias("slot"))
-              .select("*", F.explode(_cells(F.col("lat"), _REACH_LAT)).alias("cell_lat"))
-              .select("*", F.explode(_cells(F.col("lon"), _REACH_LON)).alias("cell_lon")))
-    held = pickups.select("*", F.floor(F.col("started") / width).alias("slot"),
-                          F.floor(F.col("from_lat") / (2 * _REACH_LAT)).alias("cell_lat"),
-                          F.floor(F.col("from_lon") / (2 * _REACH_LON)).alias("cell_lon"))
     wait = F.col("started") - F.col("ended")
     distance = trip_distance_km(F.col("lon"), F.col("lat"), F.col("from_lon"), F.col("from_lat"))
-    return (spread.join(held, ["slot", "cell_lat", "cell_lon"]).where(wait.between(first, last))
+    return (_questions_by_cell(asked, first, last)
+            .join(_pickups_by_cell(fact, first, last), ["slot", "cell_lat", "cell_lon"]).where(wait.between(first, last))
             .select("lon", "lat", "ended", F.struct(wait.alias("wait"), distance.alias("distance"), "next_ride_id").alias("next"))
             .where(F.col("next.distance") <= RADIUS_KM)
             .groupBy("lon", "lat", "ended").agg(F.min("next").alias("next")))
@@ -64,15 +81,13 @@ def next_pickups(fact: DataFrame, root: str) -> DataFrame:
     """
     ended = _micros(F.col("pickup_datetime")) + F.col("trip_duration_minutes") * 60 * MICROS
     rides = fact.select("ride_id", F.col("dropoff_longitude").alias("lon"), F.col("dropoff_latitude").alias("lat"), ended.alias("ended"))
-    pickups = fact.groupBy(F.col("pickup_longitude").alias("from_lon"), F.col("pickup_latitude").alias("from_lat"),
-                           _micros(F.col("pickup_datetime")).alias("started")).agg(F.min("ride_id").alias("next_ride_id"))
     # All pickups lie in the city, so dropoffs out of its reach (and NaN) have no next one.
     near = [(low - reach, high + reach) for (low, high), reach in ((geo.CITY_LONGITUDE, _REACH_LON), (geo.CITY_LATITUDE, _REACH_LAT))]
     open_ = rides.where(geo.in_box(F.col("lon"), F.col("lat"), *near)).select("lon", "lat", "ended").distinct()
     found, begin = None, 0
     for step, minutes in enumerate(STEPS):
         end = minutes * 60 * MICROS
-        answers = publish_table(_nearest_in_time(open_, pickups, begin, end), root, f"next_pickups_{step}")
+        answers = publish_table(_nearest_in_time(open_, fact, begin, end), root, f"next_pickups_{step}")
         found = answers if found is None else found.unionByName(answers)
         open_, begin = open_.join(answers, ["lon", "lat", "ended"], "left_anti"), end + 1
     return rides.join(found, ["lon", "lat", "ended"], "left").select(

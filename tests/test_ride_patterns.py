@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from ridelake.plans.next_pickups import next_pickups
+from ridelake.plans.next_pickups import _questions_by_cell, next_pickups
 from ridelake.plans.refresh_changes import fact_changes
 from ridelake.plans.unusual_days import unusual_days
 from ridelake.session import new_work_dir
@@ -67,6 +67,13 @@ def test_next_pickups_equal_a_plain_search(spark):
     assert got == want and sum(v[0] is None for v in want.values()) < 400
 
 
+def test_few_copies_of_a_question_are_searched(spark):
+    rng = random.Random(2)
+    rows = [(rng.uniform(-74, -73.8), rng.uniform(40.6, 40.9), rng.randrange(10 ** 13)) for _ in range(2000)]
+    asked = spark.createDataFrame(rows, "lon double, lat double, ended long")
+    assert _questions_by_cell(asked, 0, 300 * 10 ** 6).count() < 4 * len(rows)
+
+
 def test_changes_between_facts_equal_a_plain_comparison(spark):
     rng = random.Random(9)
     trips = [(f"2015-01-{d:02} 10:00:00", -73.9, 40.7, x, 40.8) for d in range(1, 15) for x in (-73.8, NAN)]
