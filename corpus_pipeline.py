@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from ridelake.llm.line_quality import clean_lines
 from ridelake.llm.near_duplicates import near_duplicate_components
 from ridelake.llm.secret_ledger import SecretLedger, find_secrets, mask_secrets
-from ridelake.llm.sequence_packing import pack_pieces, token_pieces
+from ridelake.llm.sequence_packing import pack_where_cut
 from ridelake.llm.source_mix import plan_mix, take_mix
 from ridelake.llm.token_ids import tokenizer_path
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import read_table
 
 NEAR_PERCENT = 80        # documents this similar count as copies
-GROUP_PIECES = 4_000     # packed in one task with their ids, at most 64 MB
+GROUP_PIECES = 4_000     # packed at a time with their ids, about 64 MB at most
 
 
 def _with_text(doc: str, columns: list[str], text) -> list:
@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every piece of every document with its token ids and its place in the training sequences."""
-    return pack_pieces(token_pieces(docs, tokenizer_path()), group_pieces=GROUP_PIECES)
+    return pack_where_cut(docs, tokenizer_path(), GROUP_PIECES)
 
 
 STAGES = [

@@ -75,8 +75,9 @@ def scan_texts(blobs: DataFrame) -> DataFrame:
     Matches are leftmost and do not overlap within a kind. Their positions are
     running sums of the gaps and match lengths before them. Repeated rows count once.
     """
-    hits = (blobs.select("blob", F.array(*[_matches(F.col("text"), k) for k in KINDS]).alias("by_kind"))
-            .select("blob", F.explode("by_kind").alias("hits"))
+    # Exploding a named column would add a test that it is not empty, moved below the
+    # join that gives the texts: every text would be searched twice.
+    hits = (blobs.select("blob", F.explode_outer(F.array(*[_matches(F.col("text"), k) for k in KINDS])).alias("hits"))
             .select("blob", F.posexplode("hits").alias("at", "hit"))
             .select("blob", "at", "hit.*").dropDuplicates(["blob", "kind", "at"]))
     before = Window.partitionBy("blob", "kind").orderBy("at")

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,18 +34,11 @@ BATCH_IDS = 4 << 20      # ids in one Arrow batch, which bounds a task's memory
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
-    """Pieces of at most ``capacity`` ids of every row of ``docs`` (doc_id, text, any others).
-
-    Returns doc_id, piece (from 0), start (ids of the document before the piece),
-    length, ids_crc32 (of the ids as little-endian 32-bit numbers) and, with
-    ``with_ids``, those bytes. Every document ends with one id for its end, so a
-    NULL or empty text gives a piece of length 1. Repeated rows are repeated.
-    """
+def _piece_cutter(tokenizer: str, capacity: int, with_ids: bool):
+    """A function from batches of (doc_id, text) to batches of the pieces described at ``token_pieces``."""
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
 
-    @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer.of(tokenizer)
         for batch in batches:
@@ -61,6 +55,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """Pieces of at most ``capacity`` ids of every row of ``docs`` (doc_id, text, any others).
+
+    Returns doc_id, piece (from 0), start (ids of the document before the piece),
+    length, ids_crc32 (of the ids as little-endian 32-bit numbers) and, with
+    ``with_ids``, those bytes. Every document ends with one id for its end, so a
+    NULL or empty text gives a piece of length 1. Repeated rows are repeated.
+    """
+    cut = gives_back_memory(_piece_cutter(tokenizer, capacity, with_ids))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids binary" * with_ids)
 
 
@@ -150,6 +156,43 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     return dealt.groupBy("sequence_id").applyInPandas(pack, schema)
 
 
+def pack_where_cut(docs: DataFrame, tokenizer: str, group_pieces: int, capacity: int = CAPACITY) -> DataFrame:
+    """``token_pieces`` with their ids, ``sequence_id`` and ``offset``, packed by the task that cuts them.
+
+    The ids are neither stored in between nor shuffled. A task packs about
+    ``group_pieces`` at a time, and at most the last sequences of each time stay
+    partly empty. ``docs`` should be stored, so that a repeated task packs the same rows.
+    """
+    cut = _piece_cutter(tokenizer, capacity, True)
+
+    @gives_back_memory
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, held = TaskContext.get().partitionId() << 33, []
+
+        def placed() -> Iterator[pa.RecordBatch]:
+            nonlocal made
+            sequence, offset = best_two_fit(np.concatenate([b.column("length").to_numpy() for b in held]), capacity)
+            at = 0
+            for batch in held:
+                end = at + len(batch)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(made + sequence[at:end]), pa.array(offset[at:end])],
+                    [*batch.schema.names, "sequence_id", "offset"])
+                at = end
+            made += int(sequence.max()) + 1
+
+        for batch in cut(batches):
+            held.append(batch)
+            if sum(map(len, held)) >= group_pieces:
+                yield from placed()
+                held.clear()
+        if held:
+            yield from placed()
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        pack, PIECES + ", ids binary, sequence_id long, offset long")
+
+
 def join_sequences(packed: DataFrame) -> DataFrame:
     """Whole sequences (sequence_id, doc_ids, ids) of packed pieces that hold their ids, in order of their places."""
     held = F.sort_array(F.collect_list(F.struct("offset", "doc_id", F.hex("ids").alias("ids"))))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ridelake.llm.sequence_packing import best_two_fit, pack_pieces, packed_documents, token_pieces
+from ridelake.llm.sequence_packing import best_two_fit, pack_pieces, pack_where_cut, packed_documents, token_pieces
 from ridelake.llm.token_ids import END_OF_TEXT, tokenizer_path
 from tests.llm.texts import odd_documents
 
@@ -64,6 +64,24 @@ def test_stored_documents_are_packed_whole(spark, data_root, path):
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 4096) + 2
 
 
+def test_packed_where_cut_without_a_shuffle(spark, path, capsys):
+    rng = random.Random(5)
+    texts = [(n, "a b c " * rng.randrange(40)) for n in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3).checkpoint()
+    packed = pack_where_cut(docs, path, 100, capacity=64)
+    packed.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    inside, pieces = defaultdict(list), []
+    for r in packed.collect():
+        inside[r["sequence_id"]].append((r["offset"], r["length"]))
+        pieces.append(tuple(r)[:6])
+    assert sorted(pieces) == sorted(map(tuple, token_pieces(docs, path, capacity=64).collect()))
+    for held in inside.values():
+        held.sort()
+        assert held[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(held, held[1:])) and sum(held[-1]) <= 64
+    assert len(inside) <= 1.1 * sum(p[3] for p in pieces) / 64 + 12
+
+
 def test_empty_and_repeated_rows(spark, path):
     docs = spark.createDataFrame([(1, "a b", 5), (1, "a b", 5), (None, None, 5)], "doc_id long, text string, length int")
     got = pack_pieces(token_pieces(docs, path, with_ids=False)).collect()
