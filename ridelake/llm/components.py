@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _least(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select(F.col("b"), F.col("a")))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).select(
-        F.col("a").alias("node"), F.least("a", "least").alias("least"))
-    return (both.where("b > a").join(least, F.col("a") == F.col("node"))
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+    """Links point to the smaller id, so a node's smallest neighbour is among those it points to, if there are any."""
+    return edges.join(_least(edges), F.col("b") == F.col("node"), "left").select("a", F.coalesce("least", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "node")
-    moved = edges.join(least, F.col("a") == F.col("node")).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.union(least.select("node", "least")).distinct()
+    ends = edges.join(_least(edges), F.col("a") == F.col("node")).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+    return ends.where("a <> b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,10 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     link to another node are not returned, nor are links with a NULL end. Every
     round is checkpointed, so lost executors never repeat earlier rounds.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = None
     while True:
-        # Large-star output has a > b, so both steps keep edges pointing to the smaller id.
+        # Neither step adds links, so one removal of repeated ones a round is enough.
         edges = _small_star(_large_star(edges)).checkpoint()
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.components import connected_components
 from ridelake.llm.wordscan import first_words, hash_spans, hash_words, mix, word_blocks
 from ridelake.llm.worker_memory import gives_back_memory
+from ridelake.session import shuffles_freed
 from ridelake.sources.tables import read_table
 
 SHINGLE = 5
@@ -256,6 +257,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     (NULL, empty, blank) are linked with nothing. Rows without doc_id are left
     out; repeated rows each give a row. An empty table gives no rows.
     """
+    with shuffles_freed(docs.sparkSession):
+        return _components(docs, percent)
+
+
+def _components(docs: DataFrame, percent: int) -> DataFrame:
     name = ["n_shingles", "s1", "s2"]
     signed = signatures(docs, percent).checkpoint()
     worded = signed.where("n_shingles > 0")
@@ -270,7 +276,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     parts = connected_components(links)
     more = _confirmed(_rest(families, parts, sets, percent), sets, percent).checkpoint()
     if not more.isEmpty():
-        parts = connected_components(links.union(more))
+        parts = connected_components(more.union(parts))
     labels = classes.join(parts, F.col("first") == F.col("node"), "left").select(
         *name, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")

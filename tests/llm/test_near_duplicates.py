@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 
@@ -108,3 +109,20 @@ def test_components_of_chains_stars_and_loops(spark):
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     nodes = {n for a, b in links if a != b for n in (a, b)}
     assert got == smallest(nodes, [x for x in links if x[0] != x[1]])
+
+
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for n in range(files.size()) if (name := files.apply(n).getName()).startswith("shuffle_")}
+
+
+def test_finished_steps_hold_no_shuffle_files(spark):
+    texts = family(random.Random(8), 0, 60)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    before = shuffle_files(spark)
+    components = near_duplicate_components(docs)
+    until = time.monotonic() + 20       # files are deleted in the background
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+    assert found(components) == plain_components(texts)
